@@ -38,14 +38,20 @@ def write_clustered(df: DataFrame, path: str, key: str, header: bool = True,
     _writer(df.repartition(key), header, "overwrite" if replace else "errorifexists").csv(path)
 
 
+# Marker for NULL in split exports, so that NULL and the empty string both survive.
+NULL_MARKER = "\\N"
+
+
 def write_split(df: DataFrame, path: str, key: str, header: bool = False,
                 mode: str = "overwrite") -> None:
     """Write one dataset per ``key`` value, the value held in the folder name only.
 
     Folder names are escaped by Spark, so values with spaces, slashes or non-ASCII
-    letters survive; a NULL value gets Spark's default partition folder.
+    letters survive; a NULL value gets Spark's default partition folder.  Every field is
+    quoted and NULL is written as ``\\N``, so a one-column row never becomes a blank line.
     """
-    _writer(df, header, mode).partitionBy(key).csv(path)
+    (_writer(df, header, mode).option("quoteAll", True).option("nullValue", NULL_MARKER)
+     .partitionBy(key).csv(path))
 
 
 def read_split(spark: SparkSession, path: str, key: str, row_schema: StructType,
@@ -53,7 +59,7 @@ def read_split(spark: SparkSession, path: str, key: str, row_schema: StructType,
     """Read back what ``write_split`` wrote, restoring ``key`` (as text) from the folders."""
     schema = StructType(list(row_schema.fields)).add(key, "string")
     return (spark.read.schema(schema).option("header", header).option("basePath", path)
-            .option("multiLine", True)
+            .option("multiLine", True).option("nullValue", NULL_MARKER)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path)
             .select(*row_schema.fieldNames(), F.col(key)))
