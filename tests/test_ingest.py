@@ -55,3 +55,12 @@ def test_summary_accounts_for_every_line(spark, sf001, tmp_path):
     assert typed.select("file_name", "line_no").distinct().count() == typed.count()
     quarantined = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
     assert quarantined.count() == totals.field_count + totals.bad_header + totals.bad_number
+
+
+def test_report_typed_load(spark, sf001, tmp_path):
+    from tests.conftest import assert_same_bag
+    out = str(tmp_path / "typed")
+    table = ingest.report_typed_load(spark, sf001, out)
+    assert_same_bag(table, ingest.REPORT_TYPED_LOAD_SQL, sf001)
+    dups = spark.read.parquet(f"{out}/duplicate_keys")
+    assert dups.where("rows < 2").count() == 0

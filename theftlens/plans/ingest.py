@@ -7,9 +7,14 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from theftlens.functions import lenient_int
+from theftlens.plans.sql_parts import THEFTS_INT
 from theftlens.session import new_run_dir
 from theftlens.sources import report_csv
-from theftlens.sources.tables import read_table
+from theftlens.sources.tables import REPORT_KEY, read_table
+from theftlens.sources.typed_load import duplicate_keys, null_counts
 
 log = logging.getLogger(__name__)
 
@@ -44,3 +49,31 @@ def report_file_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFr
     """Per raw report file: accepted, blank and quarantined lines by reason."""
     lines = read_table(spark, data_dir, "report_csv_lines")
     return report_csv.file_summary(report_csv.classify(lines), lines)
+
+
+REQUIRED = ["state", "make_model", "model_year", "rank", "thefts"]
+TYPED = ["report_id", "state", "rank", "make_model", "model_year", "report_year", "thefts",
+         "loaded_at"]
+
+
+def report_typed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the reports into a typed table, reporting NULLs in required columns and repeated keys.
+
+    Writes ``reports/`` (the typed rows, every input row kept) and ``duplicate_keys/``
+    under ``output_dir`` and returns the typed rows as written.
+    """
+    out = output_dir or new_run_dir(spark, "report_typed_load")
+    raw = read_table(spark, data_dir, "theft_reports")
+    typed = raw.select(*[lenient_int("thefts").alias("thefts") if c == "thefts" else F.col(c)
+                         for c in TYPED])
+    typed.write.mode("overwrite").parquet(f"{out}/reports")
+    table = spark.read.parquet(f"{out}/reports")
+    for column, nulls in null_counts(table, REQUIRED).items():
+        log.info("required column %s: %d NULLs", column, nulls)
+    duplicate_keys(table, REPORT_KEY).write.mode("overwrite").parquet(f"{out}/duplicate_keys")
+    return table
+
+
+REPORT_TYPED_LOAD_SQL = f"""
+SELECT report_id, state, rank, make_model, model_year, report_year, {THEFTS_INT} AS thefts, loaded_at
+FROM theft_reports"""

@@ -38,32 +38,33 @@ def _unquote(field: Column) -> Column:
                   F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """Per file: the 1-based field position of each expected column (0 when absent)."""
-    text = F.regexp_replace(F.regexp_replace("line", "^﻿", ""), "\r$", "")
+def header_lines(lines: DataFrame) -> DataFrame:
+    """Per file, the text of its header line: ``file_name, header``."""
+    return lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
+
+
+def _positions(header: Column) -> list[Column]:
+    text = F.regexp_replace(F.regexp_replace(header, "^\ufeff", ""), "\r$", "")
     names = F.transform(F.split(text, ",", -1),
                         lambda n: F.lower(F.regexp_replace(n, r"^\s+|\s+$", "")))
-    return lines.where(F.col("line_no") == 1).select(
-        "file_name", *[F.array_position(names, c).cast("int").alias(f"_pos_{c}") for c in COLUMNS])
+    return [F.coalesce(F.array_position(names, c), F.lit(0)).cast("int") for c in COLUMNS]
 
 
-def classify(lines: DataFrame) -> DataFrame:
-    """Every distinct data line with its ``outcome`` and, when accepted, typed values.
+def classify_with_header(data: DataFrame) -> DataFrame:
+    """Classify data lines that carry their file's header text in column ``header``.
 
-    Columns: ``file_name, line_no, line, outcome`` and the typed report columns.
+    ``data`` has ``file_name, line_no, line, header`` (``header`` NULL when the file has
+    none).  Returns ``file_name, line_no, line, outcome`` and the typed report columns.
     """
-    distinct = lines.dropDuplicates(["file_name", "line_no"])
-    data = distinct.where(F.col("line_no") != 1)
-    joined = data.join(headers(distinct), "file_name", "left")
+    positions = _positions(F.col("header"))
     body = F.regexp_replace("line", "\r$", "")
     fields = F.transform(F.split(body, FIELD_SEPARATOR, -1), _unquote)
-    parsed = joined.select(
+    parsed = data.select(
         "file_name", "line_no", "line", (body == "").alias("_blank"),
         F.size(fields).alias("_n"),
-        F.coalesce(F.greatest(*[F.col(f"_pos_{c}") == 0 for c in COLUMNS]), F.lit(True))
-        .alias("_bad_header"),
-        *[F.when(F.col(f"_pos_{c}") > 0, F.try_element_at(fields, F.col(f"_pos_{c}")))
-          .alias(f"_t_{c}") for c in COLUMNS])
+        (F.col("header").isNull() | F.greatest(*[p == 0 for p in positions])).alias("_bad_header"),
+        *[F.when(p > 0, F.try_element_at(fields, p)).alias(f"_t_{c}")
+          for c, p in zip(COLUMNS, positions)])
     bad_number = F.lit(False)
     for c in NUMERIC:
         text = F.col(f"_t_{c}")
@@ -82,6 +83,17 @@ def classify(lines: DataFrame) -> DataFrame:
         *[typed[c].alias(c) for c in COLUMNS], report_year.alias("report_year"))
 
 
+def classify(lines: DataFrame) -> DataFrame:
+    """Every distinct data line of ``lines`` with its ``outcome`` and typed values.
+
+    Copies of a (file_name, line_no) count once.  Each data line meets its file's header
+    through a join on the file name; the header side has one row per file.
+    """
+    distinct = lines.dropDuplicates(["file_name", "line_no"])
+    data = distinct.where(F.col("line_no") != 1)
+    return classify_with_header(data.join(header_lines(distinct), "file_name", "left"))
+
+
 def typed_rows(classified: DataFrame) -> DataFrame:
     """Accepted lines as typed report rows."""
     return classified.where(F.col("outcome") == "accepted").select(*TYPED_COLUMNS)
