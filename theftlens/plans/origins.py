@@ -235,3 +235,12 @@ SELECT report_id, make_model, join_country, keyword_country FROM (
   FROM (SELECT row_number() OVER () AS rid, * FROM reports_with_origin) r
   JOIN kw k ON contains(lower(r.make_model), lower(k.car_brand))
 ) WHERE keyword_country <> join_country"""
+
+
+def origin_guess_for_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proposed country, with method and confidence, for each model of unknown origin."""
+    from theftlens.operators.guess import guess_origins
+    brands = _brands(spark, data_dir)
+    countries = sorted(catalog_keywords(brands))
+    reports = read_table(spark, data_dir, "theft_reports", ["make_model", "state"])
+    return guess_origins(reports, brands, countries)
