@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from theftlens.operators import merge as m
 from theftlens.plans.corrections import CORRECTED, VALUES, corrected
+from theftlens.plans.corrections import CORRECTIONS_LATEST_UPSERT_SQL
 from theftlens.session import new_run_dir
 from theftlens.sources.tables import REPORT_KEY, read_table
 from theftlens.streaming.common import log_writer, read_log, run_to_end, stream_table
@@ -57,3 +58,6 @@ def corrections_stream_upsert(spark: SparkSession, data_dir: str,
     store_base(read_table(spark, data_dir, "theft_reports", CORRECTED), out)
     run_to_end(start_corrections(stream_table(spark, data_dir, "theft_corrections"), out))
     return read_corrected(spark, out)
+
+
+CORRECTIONS_STREAM_UPSERT_SQL = CORRECTIONS_LATEST_UPSERT_SQL

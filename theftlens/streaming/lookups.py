@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from theftlens.functions import fold, parse_lookup_body
+from theftlens.plans.lookups import LATEST_BRAND_ORIGIN_SQL
 from theftlens.session import new_run_dir
 from theftlens.streaming.common import log_writer, read_log, run_to_end, stream_table
 
@@ -42,3 +43,6 @@ def stream_latest_brand_origin(spark: SparkSession, data_dir: str,
     out = output_dir or new_run_dir(spark, "stream_latest_brand_origin")
     run_to_end(start_latest_answers(stream_table(spark, data_dir, "brand_lookups"), out))
     return read_latest_answers(spark, out)
+
+
+STREAM_LATEST_BRAND_ORIGIN_SQL = LATEST_BRAND_ORIGIN_SQL

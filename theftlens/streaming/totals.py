@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from theftlens.functions import lenient_int
 from theftlens.operators.origin import with_origin
 from theftlens.operators.rankings import by_total_then_key, ranked, top_k
+from theftlens.plans.origins import COUNTRY_THEFT_TOTALS_SQL
+from theftlens.plans.reports import TOP_STOLEN_MODELS_SQL
 from theftlens.session import new_run_dir
 from theftlens.sources.tables import read_table
 from theftlens.streaming.common import latest_per_key, log_writer, read_log, run_to_end, stream_table
@@ -68,3 +70,7 @@ def stream_top_models(spark: SparkSession, data_dir: str, output_dir: str | None
     out = output_dir or new_run_dir(spark, "stream_top_models")
     run_to_end(start_model_totals(stream_table(spark, data_dir, "theft_reports"), out))
     return read_top_models(spark, out)
+
+
+STREAM_COUNTRY_TOTALS_SQL = COUNTRY_THEFT_TOTALS_SQL
+STREAM_TOP_MODELS_SQL = TOP_STOLEN_MODELS_SQL
