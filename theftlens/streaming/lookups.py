@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from theftlens.functions import fold, parse_lookup_body
+from theftlens.functions import fold
+from theftlens.functions.lookup_json import with_parsed_body
 from theftlens.plans.lookups import LATEST_BRAND_ORIGIN_SQL
 from theftlens.session import new_run_dir
 from theftlens.streaming.common import log_writer, read_log, run_to_end, stream_table
@@ -17,8 +18,8 @@ def start_latest_answers(lookups: DataFrame, output_dir: str, trigger: dict | No
     The running value is the ``max`` of (requested_at, lookup_id, country), so an answer
     that arrives late never replaces one requested later.
     """
-    parsed = parse_lookup_body("status_code", "body")
-    ok = (lookups.select("lookup_id", "brand_query", "requested_at", parsed.alias("p"))
+    ok = (with_parsed_body(lookups.select("lookup_id", "brand_query", "requested_at",
+                                          "status_code", "body"), out="p")
           .where(F.col("p.lookup_error").isNull()))
     best = ok.groupBy(fold("brand_query").alias("brand_key")).agg(
         F.max(F.struct("requested_at", "lookup_id", F.col("p.country_of_origin")
