@@ -27,3 +27,74 @@ def test_matches_sql(spark, sf001, fn, sql):
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, fn, sql):
     assert_same_bag(fn(spark, odd), sql, odd)
+
+
+@pytest.mark.parametrize("mode,sql", [("update", q.CORRECTIONS_UPDATE_MERGE_SQL),
+                                      ("upsert", q.CORRECTIONS_UPSERT_MERGE_SQL)])
+def test_shuffled_plan_matches_broadcast_plan(spark, odd, mode, sql):
+    from theftlens.operators import merge as m
+    from theftlens.sources.tables import REPORT_KEY, read_table
+    base = read_table(spark, odd, "theft_reports", q.CORRECTED)
+    fixes = read_table(spark, odd, "theft_corrections")
+    shuffled = m.merge(base, fixes, REPORT_KEY, q.VALUES, mode, broadcast_rows=0)
+    assert_same_bag(shuffled.withColumn("thefts", F.expr(
+        "try_cast(regexp_extract(thefts, '^\\\\s*([+-]?[0-9]+)(\\\\.[0-9]+)?\\\\s*$', 1) as int)")),
+        sql, odd)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan or mode == "update"
+
+
+def _made_up(spark):
+    # made-up report rows and corrections covering the merge edge cases
+    base = spark.createDataFrame([
+        (1, "A", 1, "m x", 2000, 2010, "10"), (2, "A", 2, "m y", 2001, 2010, "9"),
+        (3, "a_b", 3, "c", 2000, 2010, "8"), (4, "a", 4, "b_c", 2000, 2010, "7"),
+        (5, None, 5, "m z", 2000, 2010, "6"), (6, "A", 6, "m w", None, 2010, "5")],
+        "report_id long, state string, rank int, make_model string, model_year int, "
+        "report_year int, thefts string")
+    fixes = spark.createDataFrame([
+        (10, "A", None, "m x", 2000, 2010, "12"), (11, "A", 9, "m y", 2001, 2010, None),
+        (12, None, None, "m z", 2000, 2010, "oops"), (13, "N", 1, "new", 2000, 2010, "3"),
+        (14, "N", 2, "new", 2000, 2010, "4"), (15, "A", None, "m w", None, 2010, "1,5")],
+        "correction_id long, state string, rank int, make_model string, model_year int, "
+        "report_year int, thefts string")
+    return base, fixes
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_merge_edge_cases(spark, broadcast_rows):
+    from theftlens.operators import merge as m
+    from theftlens.sources.tables import REPORT_KEY
+    base, fixes = _made_up(spark)
+    for mode in ("update", "upsert"):
+        got = q._cast(m.merge(base, fixes, REPORT_KEY, q.VALUES, mode, broadcast_rows))
+        rows = {(r.report_id, r.state, r.make_model): (r.rank, r.thefts) for r in got.collect()}
+        assert rows[(1, "A", "m x")] == (1, 12)
+        assert rows[(2, "A", "m y")] == (9, 9)
+        assert rows[(3, "a_b", "c")] == (3, 8)
+        assert rows[(4, "a", "b_c")] == (4, 7)
+        assert rows[(5, None, "m z")] == (5, None)
+        assert rows[(6, "A", "m w")] == (6, None)
+        inserted = got.where("report_id IS NULL").count()
+        assert inserted == (0 if mode == "update" else 2)
+        assert got.count() == 6 + inserted
+
+
+def test_upsert_twice_changes_nothing_with_unique_keys(spark):
+    from theftlens.operators import merge as m
+    from theftlens.sources.tables import REPORT_KEY
+    base, fixes = _made_up(spark)
+    fixes = fixes.where("correction_id <> 14")
+    once = m.merge(base, fixes, REPORT_KEY, q.VALUES, "upsert")
+    twice = m.merge(once, fixes, REPORT_KEY, q.VALUES, "upsert")
+    assert sorted(once.collect(), key=str) == sorted(twice.collect(), key=str)
+
+
+def test_latest_upsert_ignores_arrival_order(spark, sf001):
+    from theftlens.sources.tables import read_table
+    base = read_table(spark, sf001, "theft_reports", q.CORRECTED)
+    fixes = read_table(spark, sf001, "theft_corrections")
+    a = q.latest_upsert(base, fixes)
+    b = q.latest_upsert(base, fixes.orderBy(F.rand(7)).repartition(5))
+    assert a.count() == base.count() + a.where("report_id IS NULL").count()
+    assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)

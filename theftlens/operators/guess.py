@@ -61,7 +61,8 @@ def rule_guesses(unknown_models: DataFrame, brands: DataFrame) -> DataFrame:
 
 def features(rows: DataFrame) -> DataFrame:
     """``make_model, feature, n``: lower-cased model words after the brand, and the state."""
-    words = F.slice(F.split(model_key("make_model"), " "), 2, 1000)
+    all_words = F.split(model_key("make_model"), " ")
+    words = F.filter(all_words, lambda w, i: i > 0)
     per_model = rows.groupBy("make_model", "state").agg(F.count(F.lit(1)).alias("n"))
     word_rows = (per_model.groupBy("make_model").agg(F.sum("n").alias("n"))
                  .select("make_model", F.explode(words).alias("w"), "n")

@@ -1,0 +1,17 @@
+"""Size checks that decide between a broadcast plan and a shuffled one."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Default bound on the rows of a side that may be broadcast to every executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def at_most_rows(df: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``limit`` rows.
+
+    Runs one job that reads no more than ``limit + 1`` rows per task, so the check stays
+    cheap even when the answer is no.
+    """
+    return df.limit(limit + 1).count() <= limit
