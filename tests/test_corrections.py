@@ -1,4 +1,4 @@
-"""Correction merges and audits against their reference SQL, plus merge laws."""
+"""Correction merges and audits against their equivalent SQL, plus merge laws."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Batch jobs: returned tables against reference SQL, and the files they write."""
+"""Batch jobs: returned tables against equivalent SQL, and the files they write."""
 
 import glob
 import os

@@ -1,4 +1,4 @@
-"""Origin queries against their reference SQL."""
+"""Origin queries against their equivalent SQL."""
 
 import pytest
 

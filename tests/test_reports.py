@@ -1,4 +1,4 @@
-"""Report queries against their reference SQL on generated tables."""
+"""Report queries against their equivalent SQL on generated tables."""
 
 import pytest
 

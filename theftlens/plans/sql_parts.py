@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL of the queries (DuckDB dialect)."""
+"""SQL fragments shared by the equivalent SQL of the queries (DuckDB dialect)."""
 
 
 def lenient_int_sql(expr: str) -> str:
