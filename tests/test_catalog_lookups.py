@@ -52,7 +52,11 @@ def test_response_shapes(spark):
         (200, '[{"countryOfOrigin": "A"}, {"countryOfOrigin": "B"}]', "A", None),
         (500, '{"status": 500}', None, "error_object"), (502, "<html>", None, "invalid_json"),
         (200, '[{"countryOfOrigin": "A"', None, "invalid_json"), (200, "[1]", None, "bad_shape"),
-        (200, "true", None, "bad_shape"), (None, None, None, "no_response"),
+        (200, "true", None, "bad_shape"), (200, "[null]", None, "bad_shape"),
+        (200, '[null, {"countryOfOrigin": "A"}]', None, "bad_shape"),
+        (200, '  [ ]  ', "Unknown", None), (200, "[[]]", None, "bad_shape"),
+        (200, '"x"', None, "bad_shape"), (200, "0.0", "Unknown", None),
+        (200, '[{"countryOfOrigin": 7}]', "7", None), (None, None, None, "no_response"),
         (200, None, None, "no_response")]
     df = spark.createDataFrame([(i, "x", s, b) for i, (s, b, _, _) in enumerate(bodies)],
                                "lookup_id long, brand_query string, status_code int, body string")
