@@ -8,7 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from theftlens.functions import cast_failure_reason, key_label, lenient_int, model_key
+from theftlens.functions import (
+    cast_failure_reason,
+    key_label,
+    lenient_int,
+    model_key,
+    null_safe_match,
+)
 from theftlens.operators.rankings import by_total_then_key, top_k, top_k_per_group, totals
 from theftlens.plans.sql_parts import THEFTS_INT
 from theftlens.sources.tables import REPORT_KEY, read_table
@@ -242,13 +248,19 @@ REPORT_DEDUP_SQL = "SELECT DISTINCT * FROM theft_reports"
 # --- key checks ---------------------------------------------------------------------------
 
 def report_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Natural keys held by more than one row, with re-delivery and conflict counts."""
+    """Natural keys held by more than one row, with re-delivery and conflict counts.
+
+    Repeated keys are found with one plain count per key; only their rows go on to the
+    distinct counts, so the full table is never expanded once per distinct aggregate.
+    """
     r = _reports(spark, data_dir, REPORT_KEY + ["report_id", "thefts"])
-    return (r.groupBy(*REPORT_KEY)
+    repeated = (r.groupBy(*REPORT_KEY).agg(F.count(F.lit(1)).alias("row_count"))
+                .where(F.col("row_count") > 1))
+    rows = r.join(repeated, null_safe_match(r, repeated, REPORT_KEY), "left_semi")
+    return (rows.groupBy(*REPORT_KEY)
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.count_distinct("report_id").alias("distinct_report_ids"),
-                 F.count_distinct("thefts").alias("distinct_thefts"))
-            .where(F.col("row_count") > 1))
+                 F.count_distinct("thefts").alias("distinct_thefts")))
 
 
 REPORT_KEY_VIOLATIONS_SQL = """
