@@ -98,3 +98,28 @@ def test_latest_upsert_ignores_arrival_order(spark, sf001):
     b = q.latest_upsert(base, fixes.orderBy(F.rand(7)).repartition(5))
     assert a.count() == base.count() + a.where("report_id IS NULL").count()
     assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
+
+
+def test_late_arrivals_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from theftlens.operators import merge as m
+    rnd = random.Random(3)
+    base = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(400):  # made-up corrections: few keys, clustered times, ties
+        key = rnd.choice([("A", "m"), ("A", None), (None, None), ("B", "m")])
+        when = base + dt.timedelta(hours=rnd.choice([0, 1, 5, 30, 31, 80]),
+                                   seconds=rnd.choice([0, 0, 1]))
+        rows.append((i, key[0], key[1], when))
+    df = spark.createDataFrame(rows, "correction_id long, state string, make_model string, "
+                                     "submitted_at timestamp")
+    got = {r.correction_id: r.overtaken_by
+           for r in m.overtaken(df, ["state", "make_model"]).collect()}
+    expected = {}
+    for cid, s, mm, t in rows:
+        earlier_later = [o for o, s2, m2, t2 in rows if (s2, m2) == (s, mm) and o < cid and t2 > t]
+        if earlier_later:
+            expected[cid] = min(earlier_later)
+    assert got == expected

@@ -152,23 +152,26 @@ def overtaken(corrections: DataFrame, keys: Sequence[str], id_col: str = "correc
               time_col: str = "submitted_at") -> DataFrame:
     """Corrections that arrived after a later-submitted correction of the same key.
 
-    ``overtaken_by`` is the lowest such id.  That is the first "record" (a correction
-    submitted later than every earlier-arrived one) whose time exceeds this one's, found
-    with an as-of step over each key's corrections ordered by time.
+    ``overtaken_by`` is the lowest id among corrections of the key submitted strictly
+    later; the correction is overtaken when that id is lower than its own.  The minimum
+    is split by day: a running minimum within the correction's own (key, day), ordered by
+    time, and a running minimum of per-day minima over the key's later days.  No window
+    ever spans more than one day of one key's corrections, or one row per day.
     """
-    by_arrival = Window.partitionBy(*keys).orderBy(id_col)
-    earlier_max = F.max(time_col).over(by_arrival.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = corrections.select(*keys, id_col, time_col, earlier_max.alias("_prev"))
-    records = flagged.where(F.col("_prev").isNull() | (F.col(time_col) > F.col("_prev")))
-    late = flagged.where(F.col(time_col) < F.col("_prev"))
-    events = (records.select(*keys, time_col, F.lit(0).alias("_kind"),
-                             F.col(id_col).alias("_record"), F.lit(None).cast("bigint").alias("_late"))
-              .unionByName(late.select(*keys, time_col, F.lit(1).alias("_kind"),
-                                       F.lit(None).cast("bigint").alias("_record"),
-                                       F.col(id_col).alias("_late"))))
-    by_time = Window.partitionBy(*keys).orderBy(time_col, "_kind", "_record", "_late")
-    next_record = F.first("_record", ignorenulls=True).over(
-        by_time.rowsBetween(1, Window.unboundedFollowing))
-    return (events.select("_late", time_col, next_record.alias("overtaken_by"))
-            .where(F.col("_late").isNotNull())
-            .select(F.col("_late").alias(id_col), time_col, "overtaken_by"))
+    micros = F.unix_micros(F.col(time_col))
+    rows = corrections.select(*keys, id_col, time_col,
+                              (-micros).alias("_neg_t"),
+                              (-F.floor(micros / F.lit(86_400_000_000))).alias("_neg_day"))
+    later_in_day = F.min(id_col).over(
+        Window.partitionBy(*keys, "_neg_day").orderBy("_neg_t")
+        .rangeBetween(Window.unboundedPreceding, -1))
+    days = rows.groupBy(*keys, "_neg_day").agg(F.min(id_col).alias("_day_min"))
+    later_days = days.select(
+        *keys, "_neg_day",
+        F.min("_day_min").over(Window.partitionBy(*keys).orderBy("_neg_day")
+                               .rangeBetween(Window.unboundedPreceding, -1)).alias("_later"))
+    per_row = rows.select(*keys, id_col, time_col, "_neg_day", later_in_day.alias("_same_day"))
+    joined = per_row.join(later_days, null_safe_match(per_row, later_days, [*keys, "_neg_day"]))
+    first = F.least(F.col("_same_day"), F.col("_later"))
+    return (joined.select(per_row[id_col], per_row[time_col], first.alias("overtaken_by"))
+            .where(F.col("overtaken_by") < F.col(id_col)))
