@@ -25,13 +25,15 @@ def _arrivals(spark, data_dir, name, parts, tmp_path, order_col):
     return staged, files
 
 
-def _feed(spark, staged, files, start, tmp_path, cut, table):
+def _feed(spark, staged, files, start, tmp_path, cut, table, compact=None):
     """Deliver the first ``cut`` files, run to the end, stop, deliver the rest, run again."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for f in files[:cut]:
         os.link(os.path.join(staged, f), inbox / f)
     common.run_to_end(start(common.stream_files(spark, str(inbox), table, files_per_trigger=1)))
+    if compact:
+        compact()
     for f in files[cut:]:
         os.link(os.path.join(staged, f), inbox / f)
     common.run_to_end(start(common.stream_files(spark, str(inbox), table, files_per_trigger=2)))
@@ -42,14 +44,15 @@ def test_country_totals_restart(spark, sf001, tmp_path):
     out = str(tmp_path / "out")
     brands = read_table(spark, sf001, "car_brands")
     _feed(spark, staged, files, lambda s: st.start_country_totals(s, brands, out), tmp_path, 2,
-          "theft_reports")
+          "theft_reports", lambda: st.compact_country_totals(spark, out))
     assert _bag(st.read_country_totals(spark, out)) == _bag(origins.country_theft_totals(spark, sf001))
 
 
 def test_top_models_restart(spark, sf001, tmp_path):
     staged, files = _arrivals(spark, sf001, "theft_reports", 4, tmp_path, "report_id")
     out = str(tmp_path / "out")
-    _feed(spark, staged, files, lambda s: st.start_model_totals(s, out), tmp_path, 1, "theft_reports")
+    _feed(spark, staged, files, lambda s: st.start_model_totals(s, out), tmp_path, 1, "theft_reports",
+          lambda: st.compact_model_totals(spark, out))
     assert _bag(st.read_top_models(spark, out)) == _bag(reports.top_stolen_models(spark, sf001))
 
 
@@ -57,7 +60,7 @@ def test_latest_answers_restart(spark, sf001, tmp_path):
     staged, files = _arrivals(spark, sf001, "brand_lookups", 4, tmp_path, "lookup_id")
     out = str(tmp_path / "out")
     _feed(spark, staged, files, lambda s: sl.start_latest_answers(s, out), tmp_path, 2,
-          "brand_lookups")
+          "brand_lookups", lambda: sl.compact_latest_answers(spark, out))
     assert _bag(sl.read_latest_answers(spark, out)) == _bag(lookups.latest_brand_origin(spark, sf001))
 
 
@@ -66,7 +69,7 @@ def test_corrections_restart(spark, sf001, tmp_path):
     out = str(tmp_path / "out")
     sc.store_base(read_table(spark, sf001, "theft_reports", corrections.CORRECTED), out)
     _feed(spark, staged, files, lambda s: sc.start_corrections(s, out), tmp_path, 3,
-          "theft_corrections")
+          "theft_corrections", lambda: sc.compact_corrections(spark, out))
     assert _bag(sc.read_corrected(spark, out)) == _bag(corrections.corrections_latest_upsert(spark, sf001))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,5 +63,50 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The log at ``path``; empty with ``schema`` when no batch has been written yet."""
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
+
+
+UPTO = "upto"
+
+
+def _latest_snapshot(spark: SparkSession, output_dir: str) -> tuple[DataFrame | None, int]:
+    try:
+        snaps = spark.read.parquet(f"{output_dir}/snapshots")
+    except AnalysisException:
+        return None, -1
+    upto = snaps.agg(F.max(UPTO)).first()[0]
+    if upto is None:
+        return None, -1
+    return snaps.where(F.col(UPTO) == upto).drop(UPTO), int(upto)
+
+
+def log_since_snapshot(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
+    """The latest snapshot (as rows of its last batch) plus every later log batch.
+
+    Readers fold this instead of the whole log, so their work is bounded by the batches
+    written since the last ``compact``.
+    """
+    log = read_log(spark, f"{output_dir}/log", schema)
+    snap, upto = _latest_snapshot(spark, output_dir)
+    newer = log.where(F.col(BATCH) > upto)
+    if snap is None:
+        return newer
+    return snap.withColumn(BATCH, F.lit(upto).cast("bigint")).unionByName(newer)
+
+
+def compact(spark: SparkSession, output_dir: str, schema: str,
+            fold: Callable[[DataFrame], DataFrame]) -> int:
+    """Write the folded state up to the last logged batch as a new snapshot.
+
+    ``fold`` turns log rows into current rows with the log's columns.  Older batches stay
+    on disk but are no longer read.  Returns the batch the snapshot covers, or -1.
+    """
+    rows = log_since_snapshot(spark, output_dir, schema)
+    upto = rows.agg(F.max(BATCH)).first()[0]
+    if upto is None:
+        return -1
+    (fold(rows).withColumn(UPTO, F.lit(int(upto)).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(UPTO).parquet(f"{output_dir}/snapshots"))
+    return int(upto)

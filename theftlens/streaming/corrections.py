@@ -16,7 +16,13 @@ from theftlens.plans.corrections import CORRECTED, VALUES, corrected
 from theftlens.plans.corrections import CORRECTIONS_LATEST_UPSERT_SQL
 from theftlens.session import new_run_dir
 from theftlens.sources.tables import REPORT_KEY, read_table
-from theftlens.streaming.common import log_writer, read_log, run_to_end, stream_table
+from theftlens.streaming.common import (
+    compact,
+    log_since_snapshot,
+    log_writer,
+    run_to_end,
+    stream_table,
+)
 
 _STATE = ", ".join(f"{v} struct<submitted_at timestamp, correction_id bigint, value {t}>"
                    for v, t in (("rank", "int"), ("thefts", "string")))
@@ -39,14 +45,22 @@ def start_corrections(corrections: DataFrame, output_dir: str, trigger: dict | N
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+_LOG = ("state string, make_model string, model_year int, report_year int, " + _STATE)
+
+
+def _fold(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*REPORT_KEY).agg(*[F.max(v).alias(v) for v in VALUES])
+
+
+def compact_corrections(spark: SparkSession, output_dir: str) -> int:
+    """Snapshot the per-key correction state so later reads skip the older log."""
+    return compact(spark, output_dir, _LOG, _fold)
+
+
 def read_corrected(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored report table with every correction consumed so far applied."""
-    log = read_log(spark, f"{output_dir}/log",
-                   ", ".join(f"{k} {t}" for k, t in (("state", "string"), ("make_model", "string"),
-                                                     ("model_year", "int"), ("report_year", "int")))
-                   + ", " + _STATE)
-    latest = log.groupBy(*REPORT_KEY).agg(
-        *[F.max(v).getField("value").alias(v) for v in VALUES])
+    state = _fold(log_since_snapshot(spark, output_dir, _LOG))
+    latest = state.select(*REPORT_KEY, *[F.col(v).getField("value").alias(v) for v in VALUES])
     base = spark.read.parquet(f"{output_dir}/base")
     return corrected(base, latest, m.UPSERT)
 

@@ -9,7 +9,13 @@ from theftlens.functions import fold
 from theftlens.functions.lookup_json import with_parsed_body
 from theftlens.plans.lookups import LATEST_BRAND_ORIGIN_SQL
 from theftlens.session import new_run_dir
-from theftlens.streaming.common import log_writer, read_log, run_to_end, stream_table
+from theftlens.streaming.common import (
+    compact,
+    log_since_snapshot,
+    log_writer,
+    run_to_end,
+    stream_table,
+)
 
 
 def start_latest_answers(lookups: DataFrame, output_dir: str, trigger: dict | None = None):
@@ -30,11 +36,22 @@ def start_latest_answers(lookups: DataFrame, output_dir: str, trigger: dict | No
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+ANSWER_LOG = ("brand_key string, b struct<requested_at timestamp, lookup_id bigint, "
+              "country_of_origin string>")
+
+
+def _fold(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("brand_key").agg(F.max("b").alias("b"))
+
+
+def compact_latest_answers(spark: SparkSession, output_dir: str) -> int:
+    """Snapshot the current answers so later reads skip the older log."""
+    return compact(spark, output_dir, ANSWER_LOG, _fold)
+
+
 def read_latest_answers(spark: SparkSession, output_dir: str) -> DataFrame:
-    log = read_log(spark, f"{output_dir}/log",
-                   "brand_key string, b struct<requested_at timestamp, lookup_id bigint, "
-                   "country_of_origin string>")
-    best = log.groupBy("brand_key").agg(F.max("b").alias("b"))
+    """Each brand's latest successful answer so far."""
+    best = _fold(log_since_snapshot(spark, output_dir, ANSWER_LOG))
     return best.select("brand_key", "b.country_of_origin", "b.lookup_id", "b.requested_at")
 
 

@@ -12,7 +12,14 @@ from theftlens.plans.origins import COUNTRY_THEFT_TOTALS_SQL
 from theftlens.plans.reports import TOP_STOLEN_MODELS_SQL
 from theftlens.session import new_run_dir
 from theftlens.sources.tables import read_table
-from theftlens.streaming.common import latest_per_key, log_writer, read_log, run_to_end, stream_table
+from theftlens.streaming.common import (
+    compact,
+    latest_per_key,
+    log_since_snapshot,
+    log_writer,
+    run_to_end,
+    stream_table,
+)
 
 
 def start_country_totals(reports: DataFrame, brands: DataFrame, output_dir: str,
@@ -29,11 +36,31 @@ def start_country_totals(reports: DataFrame, brands: DataFrame, output_dir: str,
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+COUNTRY_LOG = "country_of_origin string, total_thefts bigint, row_count bigint"
+MODEL_LOG = "make_model string, total_thefts bigint"
+
+
+def _country_fold(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["country_of_origin"], ["total_thefts", "row_count"])
+
+
+def _model_fold(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["make_model"], ["total_thefts"])
+
+
+def compact_country_totals(spark: SparkSession, output_dir: str) -> int:
+    """Snapshot the current country totals so later reads skip the older log."""
+    return compact(spark, output_dir, COUNTRY_LOG, _country_fold)
+
+
+def compact_model_totals(spark: SparkSession, output_dir: str) -> int:
+    """Snapshot the current model totals so later reads skip the older log."""
+    return compact(spark, output_dir, MODEL_LOG, _model_fold)
+
+
 def read_country_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current per-country totals, numbered from the most thefts down."""
-    log = read_log(spark, f"{output_dir}/log",
-                   "country_of_origin string, total_thefts bigint, row_count bigint")
-    current = latest_per_key(log, ["country_of_origin"], ["total_thefts", "row_count"])
+    current = _country_fold(log_since_snapshot(spark, output_dir, COUNTRY_LOG))
     return ranked(current, by_total_then_key("total_thefts", "country_of_origin")).select(
         "position", "country_of_origin", "total_thefts", "row_count")
 
@@ -59,8 +86,7 @@ def start_model_totals(reports: DataFrame, output_dir: str, trigger: dict | None
 
 def read_top_models(spark: SparkSession, output_dir: str, k: int = 5) -> DataFrame:
     """The current k most stolen make-models."""
-    log = read_log(spark, f"{output_dir}/log", "make_model string, total_thefts bigint")
-    current = latest_per_key(log, ["make_model"], ["total_thefts"])
+    current = _model_fold(log_since_snapshot(spark, output_dir, MODEL_LOG))
     return top_k(current, k, by_total_then_key("total_thefts", "make_model", True)).select(
         "position", "make_model", "total_thefts")
 
