@@ -41,3 +41,33 @@ def test_each_model_once(spark, sf001):
 def test_facts_join_catalog_by_broadcast(spark, sf001):
     plan = q.reports_with_origin(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_keyword_join_plan_matches_predicates(spark, request, which):
+    from theftlens.operators import keywords as kw
+    from theftlens.sources.tables import read_table
+    data_dir = request.getfixturevalue(which)
+    reports = read_table(spark, data_dir, "theft_reports", ["make_model"])
+    brands = read_table(spark, data_dir, "car_brands")
+    by_join = kw.keyword_counts_by_join(reports, brands)
+    assert_same_bag(by_join, q.COUNTRY_KEYWORD_COUNTS_SQL, data_dir)
+
+
+def test_keyword_join_on_made_up_names(spark):
+    from theftlens.operators import keywords as kw
+    # made-up catalog with an empty keyword, a keyword longer than some names, and '%'
+    brands = spark.createDataFrame(
+        [(1, "ab", "X"), (2, "", "Y"), (3, "longer than", "Z"), (4, "5%", "W")],
+        "brand_id long, car_brand string, country_of_origin string")
+    models = spark.createDataFrame([("xABy",), ("a",), ("50%",), ("5% off",), (None,)],
+                                   "make_model string")
+    got = {(r.make_model, r.country_of_origin) for r in kw.model_keyword_matches(models, brands).collect()}
+    assert got == {("xABy", "X"), ("xABy", "Y"), ("a", "Y"), ("50%", "Y"), ("5% off", "Y"),
+                   ("5% off", "W")}
+
+
+def test_large_catalog_plans_match_sql(spark, odd, monkeypatch):
+    monkeypatch.setattr(q, "EXPRESSION_KEYWORDS", 0)
+    assert_same_bag(q.country_keyword_counts(spark, odd), q.COUNTRY_KEYWORD_COUNTS_SQL, odd)
+    assert_same_bag(q.keyword_join_mismatch_rows(spark, odd), q.KEYWORD_JOIN_MISMATCH_ROWS_SQL, odd)
