@@ -65,3 +65,31 @@ def test_split_export_keeps_odd_names(spark, tmp_path):
     back = sinks.read_split(spark, str(tmp_path / "s"), "country_of_origin",
                             StructType([StructField("make_model", StringType())]))
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_job_with_live_lookup(spark, sf0001, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def fake_fetch(token):  # stands in for the catalog service
+        (calls / f"{len(os.listdir(calls))}-{os.getpid()}").write_text(token)
+        if token == "kestrel":
+            return '[{"countryOfOrigin": "Arvenia"}]'
+        return "[]"
+
+    out = str(tmp_path / "run")
+    fixed = jobs.run(spark, sf0001, out, fetch=fake_fetch)
+    tokens = [p.read_text() for p in calls.iterdir()]
+    assert len(tokens) == len(set(tokens))
+    origins = spark.read.parquet(f"{out}/_model_origin")
+    assert origins.where("lower(make_model) LIKE 'kestrel %' AND country_of_origin <> 'Arvenia'").count() == 0
+    assert fixed.count() > 0
+
+
+def test_job_stops_on_failed_lookups(spark, sf0001, tmp_path):
+    def broken(token):  # a service that is down
+        raise ConnectionError("refused")
+
+    with pytest.raises(RuntimeError):
+        jobs.run(spark, sf0001, str(tmp_path / "run"), fetch=broken)
+    jobs.run(spark, sf0001, str(tmp_path / "run2"), fetch=broken, allow_lookup_errors=True)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 
+from theftlens.operators.lookups import http_fetch
 from theftlens.plans import csv_job, jobs
 from theftlens.session import build_session
 from theftlens.streaming import corrections, ingest, lookups, totals
@@ -30,6 +31,8 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--out", required=True)
     job.add_argument("--mode", choices=["upsert", "update"], default="upsert")
     job.add_argument("--replace-origin", action="store_true")
+    job.add_argument("--catalog-url", help="ask this catalog service instead of the catalog table")
+    job.add_argument("--allow-lookup-errors", action="store_true")
     csv = sub.add_parser("csv-job", help="the same run over headed CSV files")
     csv.add_argument("--reports", required=True)
     csv.add_argument("--corrections", required=True)
@@ -45,7 +48,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     if args.command == "job":
-        jobs.run(spark, args.data, args.out, args.mode, args.replace_origin)
+        fetch = http_fetch(args.catalog_url) if args.catalog_url else None
+        jobs.run(spark, args.data, args.out, args.mode, args.replace_origin, fetch,
+                 args.allow_lookup_errors)
     elif args.command == "csv-job":
         csv_job.run_csv(spark, args.reports, args.corrections, args.brands, args.out,
                         args.mode, args.replace_origin)

@@ -37,9 +37,34 @@ def with_origin(df: DataFrame, brands: DataFrame, model: str = "make_model",
 
 
 def model_origin(reports: DataFrame, brands: DataFrame) -> DataFrame:
-    """One row per distinct non-null make_model with its country of origin."""
-    models = reports.select("make_model").where(F.col("make_model").isNotNull()).distinct()
-    return with_origin(models, brands)
+    """One row per distinct non-null make_model with its country of origin.
+
+    Each distinct (lower-cased) brand token is resolved once against the catalog, and
+    the answers are joined back to the models.
+    """
+    models = (reports.select("make_model").where(F.col("make_model").isNotNull()).distinct()
+              .withColumn("brand_key", fold(first_token("make_model"))))
+    catalog = folded_catalog(brands)
+    answers = (models.select("brand_key").distinct().join(catalog, "brand_key", "left")
+               .select("brand_key", F.coalesce("country_of_origin", F.lit(UNKNOWN))
+                       .alias("country_of_origin")))
+    return models.join(answers, "brand_key").select("make_model", "country_of_origin")
+
+
+def remote_model_origin(reports: DataFrame, fetch, retries: int = 2,
+                        partitions: int | None = None) -> DataFrame:
+    """As ``model_origin``, asking a live catalog service once per distinct brand token.
+
+    ``fetch(token) -> body`` performs one call.  Output adds ``lookup_error``; a model
+    whose lookup failed has a NULL country.
+    """
+    from theftlens.operators.lookups import remote_lookup
+    models = (reports.select("make_model").where(F.col("make_model").isNotNull()).distinct()
+              .withColumn("brand_key", fold(first_token("make_model"))))
+    answers = remote_lookup(models.select("brand_key"), "brand_key", fetch, retries=retries,
+                            partitions=partitions)
+    return models.join(answers, "brand_key", "left").select(
+        "make_model", "country_of_origin", "lookup_error")
 
 
 def reports_with_origin(reports: DataFrame, brands: DataFrame) -> DataFrame:
