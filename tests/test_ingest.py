@@ -1,5 +1,6 @@
 """Raw CSV ingest: parsing rules on made-up lines and consistency on the tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from theftlens.plans import ingest
@@ -64,3 +65,68 @@ def test_report_typed_load(spark, sf001, tmp_path):
     assert_same_bag(table, ingest.REPORT_TYPED_LOAD_SQL, sf001)
     dups = spark.read.parquet(f"{out}/duplicate_keys")
     assert dups.where("rows < 2").count() == 0
+
+
+def _python_ingest(rows):
+    """Plain-Python statement of the ingest rules, for comparison."""
+    import csv
+    import re
+    lenient = re.compile(r"^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$")
+
+    def as_int(text):
+        m = lenient.match(text)
+        if not m:
+            return None
+        v = int(m.group(1))
+        return v if -2**31 <= v < 2**31 else None
+
+    lines = {}
+    for f, n, line in rows:
+        lines[(f, n)] = line
+    headers = {}
+    for (f, n), line in lines.items():
+        if n == 1:
+            names = [x.strip().lower() for x in line.lstrip("﻿").removesuffix("\r").split(",")]
+            headers[f] = names
+    wanted = ["state", "rank", "make_model", "model_year", "thefts"]
+    out, reasons = {}, {}
+    for (f, n), line in lines.items():
+        if n == 1:
+            continue
+        body = line.removesuffix("\r")
+        if body == "":
+            continue
+        names = headers.get(f)
+        if names is None or any(w not in names for w in wanted):
+            reasons[(f, n)] = "bad_header"
+            continue
+        fields = next(csv.reader([body]))
+        if len(fields) != 5:
+            reasons[(f, n)] = "field_count"
+            continue
+        value = {w: fields[names.index(w)] for w in wanted}
+        if any(value[w] != "" and as_int(value[w]) is None for w in ("rank", "model_year", "thefts")):
+            reasons[(f, n)] = "bad_number"
+            continue
+        year = re.search(r"([0-9]{4})\.csv$", f)
+        out[(f, n)] = (value["state"], as_int(value["rank"]) if value["rank"] else None,
+                       value["make_model"], as_int(value["model_year"]) if value["model_year"] else None,
+                       as_int(value["thefts"]) if value["thefts"] else None,
+                       int(year.group(1)) if year else None)
+    return out, reasons
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_ingest_matches_plain_python(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    lines = spark.read.parquet(f"{data_dir}/report_csv_lines.parquet")
+    expected, expected_reasons = _python_ingest(
+        [(r.file_name, r.line_no, r.line) for r in lines.collect()])
+    classified = report_csv.classify(lines)
+    got = {(r.file_name, r.line_no): (r.state, r.rank, r.make_model, r.model_year, r.thefts,
+                                      r.report_year)
+           for r in report_csv.typed_rows(classified).collect()}
+    reasons = {(r.file_name, r.line_no): r.reason
+               for r in report_csv.quarantine(classified).collect()}
+    assert reasons == expected_reasons
+    assert got == expected

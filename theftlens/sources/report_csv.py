@@ -39,8 +39,9 @@ def _unquote(field: Column) -> Column:
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
-    """Per file, the text of its header line: ``file_name, header``."""
-    return lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
+    """Per file, the text of its header line: ``file_name, header`` (copies count once)."""
+    return (lines.where(F.col("line_no") == 1).groupBy("file_name")
+            .agg(F.min("line").alias("header")))
 
 
 def _positions(header: Column) -> list[Column]:
@@ -89,9 +90,8 @@ def classify(lines: DataFrame) -> DataFrame:
     Copies of a (file_name, line_no) count once.  Each data line meets its file's header
     through a join on the file name; the header side has one row per file.
     """
-    distinct = lines.dropDuplicates(["file_name", "line_no"])
-    data = distinct.where(F.col("line_no") != 1)
-    return classify_with_header(data.join(header_lines(distinct), "file_name", "left"))
+    data = lines.where(F.col("line_no") != 1).dropDuplicates(["file_name", "line_no"])
+    return classify_with_header(data.join(header_lines(lines), "file_name", "left"))
 
 
 def typed_rows(classified: DataFrame) -> DataFrame:
@@ -105,16 +105,16 @@ def quarantine(classified: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "line", F.col("outcome").alias("reason")))
 
 
-def file_summary(classified: DataFrame, files: DataFrame) -> DataFrame:
+def file_summary(classified: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file: accepted, blank and quarantined lines by reason (header not counted).
 
-    ``files`` lists every file name, so a file with only a header still gets a row.
+    Files that hold only a header line still get a row, through their header.
     """
     counts = classified.groupBy("file_name").agg(
         F.count_if(F.col("outcome") == "accepted").alias("accepted_lines"),
         F.count_if(F.col("outcome") == "blank").alias("blank_lines"),
         *[F.count_if(F.col("outcome") == r).alias(r) for r in REASONS])
     zero = F.lit(0).cast("bigint")
-    return (files.select("file_name").distinct().join(counts, "file_name", "left")
+    return (counts.join(header_lines(lines).select("file_name"), "file_name", "full")
             .select("file_name", *[F.coalesce(F.col(c), zero).alias(c) for c in
                                    ["accepted_lines", "blank_lines", *REASONS]]))
