@@ -87,3 +87,13 @@ def test_remote_lookup_calls_each_key_once(spark, tmp_path):
         stored.count()
     names = [p.split("-")[0] for p in os.listdir(calls)]
     assert sorted(names) == ["a", "b", "boom", "boom", "junk"]
+
+
+def test_alias_candidates_cover_only_unknown_tokens(spark, sf001):
+    unknown = {r.brand_token.lower() for r in origins.unknown_origin_models(spark, sf001).collect()}
+    got = origins.catalog_alias_candidates(spark, sf001).collect()
+    assert got
+    assert {r.brand_token for r in got} <= unknown
+    assert {r.method for r in got} <= {"normalized_brand", "damaged_name"}
+    total = origins.unknown_origin_models(spark, sf001).agg(F.sum("report_rows")).first()[0]
+    assert sum(r.report_rows for r in got) <= total

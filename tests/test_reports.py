@@ -43,3 +43,9 @@ def test_top_models_order(spark, sf001):
     assert [r.position for r in rows] == list(range(1, len(rows) + 1))
     totals = [r.total_thefts for r in rows]
     assert totals == sorted(totals, reverse=True)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_list_coverage(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_bag(q.report_list_coverage(spark, data_dir), q.REPORT_LIST_COVERAGE_SQL, data_dir)

@@ -133,3 +133,21 @@ def guess_origins(reports: DataFrame, brands: DataFrame, countries: list[str]) -
             .join(unknown_models, "make_model", "right")
             .select("make_model", first_token("make_model").alias("brand_token"),
                     "guessed_country", "method", "confidence"))
+
+
+def alias_candidates(reports: DataFrame, brands: DataFrame) -> DataFrame:
+    """Reported brand tokens missing from the catalog that a catalog rule would resolve.
+
+    One row per distinct lower-cased first word of the models whose origin is unknown
+    and that ``rule_guesses`` resolves: the catalog country it points to, the method,
+    and the report rows and distinct models behind it.
+    """
+    rows = with_origin(reports.where(F.col("make_model").isNotNull()).select("make_model"),
+                       brands).where(F.col("country_of_origin") == UNKNOWN)
+    per_model = rows.groupBy("make_model").agg(F.count(F.lit(1)).alias("rows"))
+    resolved = rule_guesses(per_model.select("make_model"), brands)
+    joined = per_model.join(resolved, "make_model")
+    return (joined.groupBy(F.lower(first_token("make_model")).alias("brand_token"),
+                           "guessed_country", "method")
+            .agg(F.sum("rows").cast("bigint").alias("report_rows"),
+                 F.count(F.lit(1)).alias("models")))

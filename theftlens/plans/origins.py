@@ -265,3 +265,10 @@ def origin_guess_for_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     countries = sorted(catalog_keywords(brands))
     reports = read_table(spark, data_dir, "theft_reports", ["make_model", "state"])
     return guess_origins(reports, brands, countries)
+
+
+def catalog_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched brand tokens that a normalised or wildcard catalog match would resolve."""
+    from theftlens.operators.guess import alias_candidates
+    reports = read_table(spark, data_dir, "theft_reports", ["make_model"])
+    return alias_candidates(reports, _brands(spark, data_dir))

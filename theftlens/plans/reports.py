@@ -373,3 +373,24 @@ REPORT_PROFILE_SQL = _profile_sql(
     ["report_id", "state", "rank", "make_model", "model_year", "thefts", "report_year",
      "source_file", "loaded_at"],
     {"state", "make_model", "thefts", "source_file"})
+
+
+def report_list_coverage(spark: SparkSession, data_dir: str, list_size: int = 10) -> DataFrame:
+    """Per jurisdiction and report year: how full its top list is.
+
+    ``listed_rows``: rows, repeats included; ``distinct_models``: distinct non-null
+    make_models; ``max_rank``: highest printed rank; ``complete``: exactly ``list_size``
+    distinct models.  Short or over-long lists point at lost or doubled report files.
+    """
+    r = _reports(spark, data_dir, ["state", "report_year", "make_model", "rank"])
+    return (r.groupBy("state", "report_year")
+            .agg(F.count(F.lit(1)).alias("listed_rows"),
+                 F.count_distinct("make_model").alias("distinct_models"),
+                 F.max("rank").alias("max_rank"))
+            .withColumn("complete", F.col("distinct_models") == F.lit(list_size)))
+
+
+REPORT_LIST_COVERAGE_SQL = """
+SELECT state, report_year, count(*) AS listed_rows, count(DISTINCT make_model) AS distinct_models,
+       max(rank) AS max_rank, count(DISTINCT make_model) = 10 AS complete
+FROM theft_reports GROUP BY state, report_year"""
