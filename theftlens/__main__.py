@@ -24,6 +24,7 @@ STREAMS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="theftlens")
     sub = parser.add_subparsers(dest="command", required=True)
     job = sub.add_parser("job", help="correct, enrich, rank and export a data folder")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from theftlens.functions import fold, trim_ws
-from theftlens.operators.rankings import ranked
 from theftlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)

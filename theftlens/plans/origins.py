@@ -17,7 +17,7 @@ from theftlens.operators.keywords import (
     model_keyword_matches,
 )
 from theftlens.operators.rankings import by_total_then_key, ranked, top_k_per_group, totals
-from theftlens.plans.sql_parts import MODEL_ORIGIN_CTE, REPORTS_WITH_ORIGIN_CTE, THEFTS_INT
+from theftlens.plans.sql_parts import MODEL_ORIGIN_CTE, REPORTS_WITH_ORIGIN_CTE
 from theftlens.sources.tables import read_table
 
 

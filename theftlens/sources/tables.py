@@ -62,6 +62,7 @@ REPORT_KEY = ["state", "make_model", "model_year", "report_year"]
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
