@@ -123,3 +123,14 @@ def test_late_arrivals_brute_force(spark):
         if earlier_later:
             expected[cid] = min(earlier_later)
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_upsert_is_update_plus_unmatched(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    update = q.corrections_update_merge(spark, data_dir)
+    upsert = q.corrections_upsert_merge(spark, data_dir)
+    unmatched = q.correction_audit_log(spark, data_dir).where("outcome = 'inserted'").count()
+    assert upsert.count() == update.count() + unmatched
+    assert upsert.where("report_id IS NULL").count() == unmatched
+    assert upsert.where("report_id IS NOT NULL").exceptAll(update).count() == 0
