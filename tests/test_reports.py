@@ -49,3 +49,12 @@ def test_top_models_order(spark, sf001):
 def test_list_coverage(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same_bag(q.report_list_coverage(spark, data_dir), q.REPORT_LIST_COVERAGE_SQL, data_dir)
+
+
+@pytest.mark.parametrize("fn,sql", [(q.missing_report_years, q.MISSING_REPORT_YEARS_SQL),
+                                    (q.model_rank_movement, q.MODEL_RANK_MOVEMENT_SQL)],
+                         ids=["missing_report_years", "model_rank_movement"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_added_queries(spark, request, which, fn, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same_bag(fn(spark, data_dir), sql, data_dir)

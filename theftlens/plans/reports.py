@@ -394,3 +394,55 @@ REPORT_LIST_COVERAGE_SQL = """
 SELECT state, report_year, count(*) AS listed_rows, count(DISTINCT make_model) AS distinct_models,
        max(rank) AS max_rank, count(DISTINCT make_model) = 10 AS complete
 FROM theft_reports GROUP BY state, report_year"""
+
+
+def missing_report_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per jurisdiction, the years between its first and last report year with no rows.
+
+    The set of years a jurisdiction reported is bounded by the span of report years, so
+    it is gathered per jurisdiction and compared with the full range.
+    """
+    years = (_reports(spark, data_dir, ["state", "report_year"])
+             .groupBy("state")
+             .agg(F.collect_set("report_year").alias("_seen"),
+                  F.min("report_year").alias("first_year"),
+                  F.max("report_year").alias("last_year")))
+    gaps = F.array_except(F.sequence("first_year", "last_year"), F.col("_seen"))
+    return years.select("state", "first_year", "last_year",
+                        F.explode(gaps).alias("missing_year"))
+
+
+MISSING_REPORT_YEARS_SQL = """
+WITH s AS (SELECT state, min(report_year) AS first_year, max(report_year) AS last_year
+           FROM theft_reports GROUP BY state),
+y AS (SELECT state, first_year, last_year, unnest(range(first_year, last_year + 1)) AS missing_year FROM s)
+SELECT state, first_year, last_year, missing_year FROM y
+WHERE NOT EXISTS (SELECT 1 FROM theft_reports r WHERE r.state = y.state AND r.report_year = y.missing_year)"""
+
+
+def model_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each model's recomputed rank in a jurisdiction from one year to the next.
+
+    Uses the best (lowest) recomputed rank of the model in each yearly list; one row per
+    jurisdiction, model and year whose previous year also lists the model.  ``movement``
+    is positive when the model climbed.
+    """
+    ranks = (state_rank_recompute(spark, data_dir)
+             .where(F.col("new_rank").isNotNull() & F.col("make_model").isNotNull())
+             .groupBy("state", "make_model", "report_year")
+             .agg(F.min("new_rank").alias("rank")))
+    previous = F.min("rank").over(
+        Window.partitionBy("state", "make_model").orderBy("report_year").rangeBetween(-1, -1))
+    return (ranks.select("state", "make_model", "report_year", "rank",
+                         previous.alias("previous_rank"))
+            .where(F.col("previous_rank").isNotNull())
+            .withColumn("movement", (F.col("previous_rank") - F.col("rank")).cast("int")))
+
+
+MODEL_RANK_MOVEMENT_SQL = f"""
+WITH r AS ({STATE_RANK_RECOMPUTE_SQL}),
+m AS (SELECT state, make_model, report_year, min(new_rank) AS rank FROM r
+      WHERE new_rank IS NOT NULL AND make_model IS NOT NULL GROUP BY 1, 2, 3)
+SELECT a.state, a.make_model, a.report_year, a.rank, b.rank AS previous_rank,
+       CAST(b.rank - a.rank AS INTEGER) AS movement
+FROM m a JOIN m b ON a.state = b.state AND a.make_model = b.make_model AND b.report_year = a.report_year - 1"""
