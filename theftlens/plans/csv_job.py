@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from theftlens.functions import lenient_int
 from theftlens.operators import merge as m
 from theftlens.operators import origin
-from theftlens.plans.jobs import _store, rankings, write_origin_exports, write_rankings
+from theftlens.plans.jobs import rankings, write_origin_exports, write_rankings
 from theftlens.session import new_run_dir
 from theftlens.sources import sinks
 from theftlens.sources.tables import read_csvs
@@ -61,11 +61,11 @@ def run_csv(spark: SparkSession, reports_path: str, corrections_path: str, brand
     merged = m.merge(reports, fixes, keys, VALUES, mode)
     typed = merged.select(*[lenient_int(c).alias(c) if c in NUMBERS else F.col(c)
                             for c in reports.columns])
-    fixed = _store(typed, f"{out}/_corrected")
+    fixed = sinks.stage(typed, f"{out}/_corrected")
     sinks.write_csv(fixed.select(*[F.col(c).alias(names[c]) for c in fixed.columns]),
                     f"{out}/corrected")
     catalog = brands.withColumn("brand_id", F.monotonically_increasing_id())
-    origins = _store(origin.model_origin(fixed, catalog), f"{out}/_model_origin")
+    origins = sinks.stage(origin.model_origin(fixed, catalog), f"{out}/_model_origin")
     write_origin_exports(origins, out, replace=replace_origin)
     write_rankings(rankings(fixed, origins), out)
     log.info("CSV job (%s) written to %s", mode, out)

@@ -63,3 +63,13 @@ def read_split(spark: SparkSession, path: str, key: str, row_schema: StructType,
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path)
             .select(*row_schema.fieldNames(), F.col(key)))
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` and return the stored table.
+
+    Later actions read the stored files instead of recomputing ``df``, and a lost
+    executor costs a re-read; ``path`` should be on storage every executor can reach.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
