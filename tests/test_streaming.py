@@ -81,6 +81,10 @@ def test_csv_ingest_restart(spark, sf001, tmp_path):
     expected = ingest.report_csv_ingest(spark, sf001, batch)
     assert _bag(si.read_typed(spark, out).select(*expected.columns)) == _bag(expected)
     assert _bag(si.read_quarantine(spark, out)) == _bag(spark.read.parquet(f"{batch}/quarantine"))
+    summary = spark.read.parquet(f"{batch}/file_summary")
+    counted = si.read_file_counts(spark, out)
+    assert _bag(counted) == _bag(summary.join(counted.select("file_name"), "file_name")
+                                 .select(*counted.columns))
 
 
 @pytest.mark.parametrize("fn,batch", [

@@ -54,8 +54,13 @@ def start_ingest(lines: DataFrame, output_dir: str, trigger: dict | None = None)
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = report_csv.classify_with_header(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            counts = classified.groupBy("file_name").agg(
+                F.count_if(F.col("outcome") == "accepted").alias("accepted_lines"),
+                F.count_if(F.col("outcome") == "blank").alias("blank_lines"),
+                *[F.count_if(F.col("outcome") == r).alias(r) for r in report_csv.REASONS])
             for name, rows in (("reports", report_csv.typed_rows(classified)),
-                               ("quarantine", report_csv.quarantine(classified))):
+                               ("quarantine", report_csv.quarantine(classified)),
+                               ("file_counts", counts)):
                 (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy(BATCH).parquet(f"{output_dir}/{name}"))
@@ -81,6 +86,14 @@ def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
                     "file_name string, line_no bigint, line string, reason string").drop(BATCH)
 
 
+def read_file_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per file, the accepted, blank and quarantined lines ingested so far."""
+    columns = ["accepted_lines", "blank_lines", *report_csv.REASONS]
+    log = read_log(spark, f"{output_dir}/file_counts",
+                   "file_name string, " + ", ".join(f"{c} bigint" for c in columns))
+    return log.groupBy("file_name").agg(*[F.sum(c).cast("bigint").alias(c) for c in columns])
+
+
 def report_csv_stream_ingest(spark: SparkSession, data_dir: str,
                              output_dir: str | None = None) -> DataFrame:
     """Consume the raw line table as a stream; return the typed rows ingested."""
