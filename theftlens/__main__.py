@@ -1,8 +1,11 @@
 """Command line: run the batch job over a data folder or over CSV files, or a stream job.
 
-    spark-submit -m theftlens job --data /data/theft --out /shared/out/run-1
-    spark-submit -m theftlens csv-job --reports r.csv --corrections c.csv --brands b.csv --out o
-    spark-submit -m theftlens stream country-totals --data /data/theft --out /shared/out/s
+    python -m theftlens job --data /data/theft --out /shared/out/run-1
+    python -m theftlens csv-job --reports r.csv --corrections c.csv --brands b.csv --out o
+    python -m theftlens stream country-totals --data /data/theft --out /shared/out/s
+
+On a cluster, ship the package (``--py-files theftlens.zip``) and submit this file:
+``spark-submit --py-files theftlens.zip theftlens/__main__.py job ...``.
 """
 
 from __future__ import annotations
