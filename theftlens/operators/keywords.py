@@ -20,21 +20,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_KEYWORDS = 5000
 EXPRESSION_KEYWORDS = 256
+MAX_KEYWORDS = EXPRESSION_KEYWORDS
 
 
-def catalog_keywords(brands: DataFrame, max_keywords: int = MAX_KEYWORDS) -> dict[str, list[str]]:
+def catalog_keywords(brands: DataFrame, max_keywords: int = MAX_KEYWORDS
+                     ) -> dict[str, list[str]] | None:
     """Country -> distinct brand names as stored, in code-point order.
 
-    Raises when the catalog holds more than ``max_keywords`` distinct (country, brand)
-    pairs, since the keywords become part of the query plan.
+    Returns None when the catalog holds more than ``max_keywords`` distinct (country,
+    brand) pairs: they would make too large a query plan, and callers switch to
+    ``model_keyword_matches``.  At most ``max_keywords + 1`` pairs are read.
     """
     pairs = (brands.select("country_of_origin", "car_brand")
              .where(F.col("country_of_origin").isNotNull() & F.col("car_brand").isNotNull())
              .distinct().limit(max_keywords + 1).collect())
     if len(pairs) > max_keywords:
-        raise ValueError(f"catalog has more than {max_keywords} keywords")
+        return None
     out: dict[str, list[str]] = {}
     for country, brand in sorted((r[0], r[1]) for r in pairs):
         out.setdefault(country, []).append(brand)
@@ -80,13 +82,6 @@ def keyword_countries(text: str, keywords: dict[str, list[str]]) -> Column:
     return F.filter(F.array(*hits), lambda x: x.isNotNull())
 
 
-def keyword_count(brands: DataFrame) -> int:
-    """Number of distinct (country, brand) keyword pairs in the catalog."""
-    return (brands.select("country_of_origin", "car_brand")
-            .where(F.col("country_of_origin").isNotNull() & F.col("car_brand").isNotNull())
-            .distinct().count())
-
-
 def model_keyword_matches(models: DataFrame, brands: DataFrame) -> DataFrame:
     """Distinct ``make_model, country_of_origin`` pairs where the name mentions a keyword.
 

@@ -10,7 +10,6 @@ from theftlens.operators import origin
 from theftlens.operators.keywords import (
     EXPRESSION_KEYWORDS,
     catalog_keywords,
-    keyword_count,
     keyword_counts,
     keyword_counts_by_join,
     keyword_countries,
@@ -193,9 +192,10 @@ def country_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports = read_table(spark, data_dir, "theft_reports", ["make_model"])
     brands = _brands(spark, data_dir)
-    if keyword_count(brands) > EXPRESSION_KEYWORDS:
+    keywords = catalog_keywords(brands, EXPRESSION_KEYWORDS)
+    if keywords is None:
         return keyword_counts_by_join(reports, brands)
-    return keyword_counts(reports, catalog_keywords(brands))
+    return keyword_counts(reports, keywords)
 
 
 COUNTRY_KEYWORD_COUNTS_SQL = """
@@ -235,13 +235,13 @@ def keyword_join_mismatch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = (read_table(spark, data_dir, "theft_reports", ["report_id", "make_model"])
             .where(F.col("make_model").isNotNull()))
     with_country = origin.with_origin(rows, brands, out="join_country")
-    if keyword_count(brands) > EXPRESSION_KEYWORDS:
+    keywords = catalog_keywords(brands, EXPRESSION_KEYWORDS)
+    if keywords is None:
         matches = model_keyword_matches(rows, brands).withColumnRenamed(
             "country_of_origin", "keyword_country")
         return (with_country.join(matches, "make_model")
                 .select("report_id", "make_model", "join_country", "keyword_country")
                 .where(F.col("keyword_country") != F.col("join_country")))
-    keywords = catalog_keywords(brands)
     return (with_country
             .select("report_id", "make_model", "join_country",
                     F.explode(keyword_countries("make_model", keywords)).alias("keyword_country"))
@@ -262,7 +262,7 @@ def origin_guess_for_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed country, with method and confidence, for each model of unknown origin."""
     from theftlens.operators.guess import guess_origins
     brands = _brands(spark, data_dir)
-    countries = sorted(catalog_keywords(brands))
+    countries = sorted(r[0] for r in brands.select("country_of_origin").distinct().collect())
     reports = read_table(spark, data_dir, "theft_reports", ["make_model", "state"])
     return guess_origins(reports, brands, countries)
 
