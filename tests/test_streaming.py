@@ -96,3 +96,30 @@ def test_csv_ingest_restart(spark, sf001, tmp_path):
 ])
 def test_whole_table_stream(spark, sf0001, fn, batch):
     assert _bag(fn(spark, sf0001)) == _bag(batch(spark, sf0001))
+
+
+def test_lines_wait_for_a_late_header(spark, tmp_path):
+    # made-up report file whose header arrives in a later batch
+    rows_a = [("late_2020.csv", 2, "A,1,Kestrel Tern,2019,5"), ("late_2020.csv", 3, ""),
+              ("other_2021.csv", 1, "State,Rank,Make_Model,Model_Year,Thefts"),
+              ("other_2021.csv", 2, "B,1,Okaru Drift,2020,7")]
+    rows_b = [("late_2020.csv", 1, "State,Rank,Make_Model,Model_Year,Thefts"),
+              ("late_2020.csv", 4, "A,2,Okaru Drift,2018,x")]
+    inbox = tmp_path / "inbox"
+    schema = "file_name string, line_no bigint, line string"
+    spark.createDataFrame(rows_a, schema).coalesce(1).write.parquet(str(inbox / "a"))
+    out = str(tmp_path / "out")
+    def files():
+        return common.stream_files(spark, str(inbox) + "/*", "report_csv_lines")
+
+    common.run_to_end(si.start_ingest(files(), out))
+    pending = {(r.file_name, r.line_no) for r in si.read_pending(spark, out).collect()}
+    assert pending == {("late_2020.csv", 2), ("late_2020.csv", 3)}
+    assert {r.file_name for r in si.read_typed(spark, out).collect()} == {"other_2021.csv"}
+    spark.createDataFrame(rows_b, schema).coalesce(1).write.parquet(str(inbox / "b"))
+    common.run_to_end(si.start_ingest(files(), out))
+    assert si.read_pending(spark, out).count() == 0
+    typed = {(r.file_name, r.line_no) for r in si.read_typed(spark, out).collect()}
+    assert typed == {("other_2021.csv", 2), ("late_2020.csv", 2)}
+    reasons = {(r.file_name, r.line_no): r.reason for r in si.read_quarantine(spark, out).collect()}
+    assert reasons == {("late_2020.csv", 4): "bad_number"}

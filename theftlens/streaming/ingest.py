@@ -21,7 +21,7 @@ from theftlens.session import new_run_dir
 from theftlens.sources import report_csv
 from theftlens.streaming.common import BATCH, read_log, run_to_end, stream_table
 
-_OUT = "file_name string, line_no bigint, line string, header string"
+_OUT = "file_name string, line_no bigint, line string, header string, held boolean"
 _STATE = "header string, waiting_no array<bigint>, waiting_line array<string>"
 
 
@@ -30,17 +30,24 @@ def _release(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     if state.exists:
         header, waiting_no, waiting_line = state.get
         waiting_no, waiting_line = list(waiting_no or []), list(waiting_line or [])
+    arrived_no, arrived_line = [], []
     for batch in batches:
         for no, line in zip(batch["line_no"], batch["line"]):
             if int(no) == 1:
                 header = line
             else:
-                waiting_no.append(int(no))
-                waiting_line.append(line)
+                arrived_no.append(int(no))
+                arrived_line.append(line)
+    waiting_no += arrived_no
+    waiting_line += arrived_line
     if header is not None and waiting_no:
         yield pd.DataFrame({"file_name": key[0], "line_no": waiting_no, "line": waiting_line,
-                            "header": header})
+                            "header": header, "held": False})
         waiting_no, waiting_line = [], []
+    elif arrived_no:
+        # Still no header: report the newly held lines so they are visible as pending.
+        yield pd.DataFrame({"file_name": key[0], "line_no": arrived_no, "line": arrived_line,
+                            "header": None, "held": True})
     state.update((header, waiting_no, waiting_line))
 
 
@@ -52,20 +59,24 @@ def start_ingest(lines: DataFrame, output_dir: str, trigger: dict | None = None)
                                      GroupStateTimeout.NoTimeout))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = report_csv.classify_with_header(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        classified = report_csv.classify_with_header(
+            batch.where(~F.col("held")).drop("held")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            held = batch.where(F.col("held")).select("file_name", "line_no", "line")
             counts = classified.groupBy("file_name").agg(
                 F.count_if(F.col("outcome") == "accepted").alias("accepted_lines"),
                 F.count_if(F.col("outcome") == "blank").alias("blank_lines"),
                 *[F.count_if(F.col("outcome") == r).alias(r) for r in report_csv.REASONS])
             for name, rows in (("reports", report_csv.typed_rows(classified)),
                                ("quarantine", report_csv.quarantine(classified)),
-                               ("file_counts", counts)):
+                               ("file_counts", counts), ("pending", held)):
                 (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy(BATCH).parquet(f"{output_dir}/{name}"))
         finally:
             classified.unpersist()
+            batch.unpersist()
 
     return (ready.writeStream.outputMode("append")
             .option("checkpointLocation", f"{output_dir}/_checkpoint")
@@ -86,6 +97,22 @@ def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
                     "file_name string, line_no bigint, line string, reason string").drop(BATCH)
 
 
+def read_pending(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Lines still waiting for their file's header: held and not yet typed or quarantined."""
+    held = read_log(spark, f"{output_dir}/pending",
+                    "file_name string, line_no bigint, line string").drop(BATCH)
+    done = (read_typed(spark, output_dir).select("file_name", "line_no")
+            .unionByName(read_quarantine(spark, output_dir).select("file_name", "line_no")))
+    counts = read_file_counts(spark, output_dir)
+    blank = held.where(F.regexp_replace("line", "\r$", "") == "")
+    waiting = held.join(done, ["file_name", "line_no"], "left_anti")
+    released_files = counts.select("file_name")
+    # A released blank line leaves no row behind; drop held blanks of files with a header.
+    return waiting.join(blank.join(released_files, "file_name", "left_semi"),
+                        ["file_name", "line_no", "line"], "left_anti").dropDuplicates(
+        ["file_name", "line_no"])
+
+
 def read_file_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per file, the accepted, blank and quarantined lines ingested so far."""
     columns = ["accepted_lines", "blank_lines", *report_csv.REASONS]
