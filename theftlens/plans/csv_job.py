@@ -67,6 +67,6 @@ def run_csv(spark: SparkSession, reports_path: str, corrections_path: str, brand
     catalog = brands.withColumn("brand_id", F.monotonically_increasing_id())
     origins = sinks.stage(origin.model_origin(fixed, catalog), f"{out}/_model_origin")
     write_origin_exports(origins, out, replace=replace_origin)
-    write_rankings(rankings(fixed, origins), out)
+    write_rankings(rankings(fixed, origins, stage_dir=f"{out}/_ranking_sets"), out)
     log.info("CSV job (%s) written to %s", mode, out)
     return fixed
