@@ -21,6 +21,7 @@ CASES = [
     (lq.lookup_response_parse, lq.LOOKUP_RESPONSE_PARSE_SQL),
     (lq.latest_brand_origin, lq.LATEST_BRAND_ORIGIN_SQL),
     (lq.lookup_error_report, lq.LOOKUP_ERROR_REPORT_SQL),
+    (lq.lookup_cache_savings, lq.LOOKUP_CACHE_SAVINGS_SQL),
 ]
 
 
@@ -129,3 +130,50 @@ def test_heavy_models_found(spark, request, which):
     for model, approx in got.items():
         assert exact[model] >= 0.01 * total
         assert abs(approx - exact[model]) <= 0.01 * total
+
+
+def _cache_replay(asks, ttl):
+    """Plain-Python replay of an answer cache that forgets a brand idle for over ``ttl``."""
+    out = {}
+    for key in {a[0].lower() for a in asks}:
+        mine = sorted((t, i, ok) for b, i, t, ok in asks if b.lower() == key)
+        cached, prev, hits, avoided, sessions = False, None, 0, 0, 0
+        for t, _, ok in mine:
+            if prev is None or t - prev > ttl:
+                sessions += 1
+                cached = False
+            if cached:
+                hits += 1
+                avoided += not ok
+            else:
+                cached = ok
+            prev = t
+        out[key] = (len(mine), hits, len(mine) - hits, avoided, sessions)
+    return out
+
+
+def test_cache_savings_matches_replay(spark):
+    import datetime
+    import random
+    rng = random.Random(7)
+    base = datetime.datetime(2020, 1, 1, tzinfo=datetime.timezone.utc)
+    # made-up lookup log: a hot brand in case variants, ties, gaps at and just over the TTL
+    asks = [("Hot", 1, 0, False), ("HOT", 2, 0, True), ("hot", 3, 0, False),
+            ("hot", 4, 300, True), ("hot", 5, 601, True), ("hot", 6, 601, False),
+            ("Rare", 7, 50, False), ("rare", 8, 5000, False), ("rare", 9, 5200, True),
+            ("rare", 10, 5400, False), ("Solo", 11, 10, True)]
+    t = 700
+    for i in range(12, 400):
+        t += rng.choice([0, 1, 30, 200, 299, 300, 301, 900])
+        asks.append((rng.choice(["hot", "Hot", "mid", "Rare"]), i, t, rng.random() < 0.7))
+    rows = [(b, i, base + datetime.timedelta(seconds=s), None if ok else "bad_shape")
+            for b, i, s, ok in asks]
+    parsed = spark.createDataFrame(
+        rows, "brand_query string, lookup_id long, requested_at timestamp, lookup_error string")
+    got = {r.brand_key: (r.calls, r.cache_hits, r.calls_with_cache, r.failures_avoided, r.sessions)
+           for r in lk.cache_savings(parsed, ttl_seconds=300, bucket_seconds=60).collect()}
+    assert got == _cache_replay([(b, i, s, ok) for b, i, s, ok in asks], 300)
+    one_bucket = {r.brand_key: (r.calls, r.cache_hits, r.calls_with_cache, r.failures_avoided,
+                                r.sessions)
+                  for r in lk.cache_savings(parsed, ttl_seconds=300, bucket_seconds=10**6).collect()}
+    assert one_bucket == got
