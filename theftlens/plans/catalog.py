@@ -110,9 +110,13 @@ def brand_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
         raise ValueError(f"catalog rows without a brand: {nulls.b}, without a country: {nulls.c}")
     flagged = flag_catalog(brands)
     repeated = (flagged.groupBy("brand_key").agg(F.count(F.lit(1)).alias("rows"))
-                .where(F.col("rows") > 1).orderBy("brand_key").collect())
-    for r in repeated:
-        log.warning("brand %r is listed %d times", r.brand_key, r.rows)
+                .where(F.col("rows") > 1))
+    # Only a count and the first repeated name reach the driver log; the flags carry the rest.
+    summary = repeated.agg(F.count(F.lit(1)).alias("names"),
+                           F.min(F.struct("brand_key", "rows")).alias("first")).first()
+    if summary.names:
+        log.warning("%d brand names are listed more than once, first %r (%d rows)",
+                    summary.names, summary.first.brand_key, summary.first.rows)
     return flagged.select(*CATALOG, "brand_key", "is_first", "conflicting")
 
 
