@@ -115,14 +115,15 @@ def test_late_arrivals_brute_force(spark):
         rows.append((i, key[0], key[1], when))
     df = spark.createDataFrame(rows, "correction_id long, state string, make_model string, "
                                      "submitted_at timestamp")
-    got = {r.correction_id: r.overtaken_by
-           for r in m.overtaken(df, ["state", "make_model"]).collect()}
     expected = {}
     for cid, s, mm, t in rows:
         earlier_later = [o for o, s2, m2, t2 in rows if (s2, m2) == (s, mm) and o < cid and t2 > t]
         if earlier_later:
             expected[cid] = min(earlier_later)
-    assert got == expected
+    for bucket in (1, 3600, 86_400, 10**9):
+        got = {r.correction_id: r.overtaken_by
+               for r in m.overtaken(df, ["state", "make_model"], bucket_seconds=bucket).collect()}
+        assert got == expected, bucket
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

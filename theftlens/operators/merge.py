@@ -149,29 +149,32 @@ def outcome_summary(audit_log: DataFrame) -> DataFrame:
 
 
 def overtaken(corrections: DataFrame, keys: Sequence[str], id_col: str = "correction_id",
-              time_col: str = "submitted_at") -> DataFrame:
+              time_col: str = "submitted_at", bucket_seconds: int = 3600) -> DataFrame:
     """Corrections that arrived after a later-submitted correction of the same key.
 
     ``overtaken_by`` is the lowest id among corrections of the key submitted strictly
     later; the correction is overtaken when that id is lower than its own.  The minimum
-    is split by day: a running minimum within the correction's own (key, day), ordered by
-    time, and a running minimum of per-day minima over the key's later days.  No window
-    ever spans more than one day of one key's corrections, or one row per day.
+    is split by time bucket (an hour by default): a running minimum within the
+    correction's own (key, bucket), ordered by time, and a running minimum of per-bucket
+    minima over the key's later buckets.  No window ever spans more than one bucket of
+    one key's corrections, or one row per non-empty bucket.
     """
     micros = F.unix_micros(F.col(time_col))
     rows = corrections.select(*keys, id_col, time_col,
                               (-micros).alias("_neg_t"),
-                              (-F.floor(micros / F.lit(86_400_000_000))).alias("_neg_day"))
-    later_in_day = F.min(id_col).over(
-        Window.partitionBy(*keys, "_neg_day").orderBy("_neg_t")
+                              (-F.floor(micros / F.lit(bucket_seconds * 1_000_000))).alias("_neg_bucket"))
+    later_in_bucket = F.min(id_col).over(
+        Window.partitionBy(*keys, "_neg_bucket").orderBy("_neg_t")
         .rangeBetween(Window.unboundedPreceding, -1))
-    days = rows.groupBy(*keys, "_neg_day").agg(F.min(id_col).alias("_day_min"))
-    later_days = days.select(
-        *keys, "_neg_day",
-        F.min("_day_min").over(Window.partitionBy(*keys).orderBy("_neg_day")
-                               .rangeBetween(Window.unboundedPreceding, -1)).alias("_later"))
-    per_row = rows.select(*keys, id_col, time_col, "_neg_day", later_in_day.alias("_same_day"))
-    joined = per_row.join(later_days, null_safe_match(per_row, later_days, [*keys, "_neg_day"]))
-    first = F.least(F.col("_same_day"), F.col("_later"))
+    buckets = rows.groupBy(*keys, "_neg_bucket").agg(F.min(id_col).alias("_bucket_min"))
+    later_buckets = buckets.select(
+        *keys, "_neg_bucket",
+        F.min("_bucket_min").over(Window.partitionBy(*keys).orderBy("_neg_bucket")
+                                  .rangeBetween(Window.unboundedPreceding, -1)).alias("_later"))
+    per_row = rows.select(*keys, id_col, time_col, "_neg_bucket",
+                          later_in_bucket.alias("_same_bucket"))
+    joined = per_row.join(later_buckets,
+                          null_safe_match(per_row, later_buckets, [*keys, "_neg_bucket"]))
+    first = F.least(F.col("_same_bucket"), F.col("_later"))
     return (joined.select(per_row[id_col], per_row[time_col], first.alias("overtaken_by"))
             .where(F.col("overtaken_by") < F.col(id_col)))
