@@ -3,7 +3,8 @@
 Each file's first line is its header; it names State, Rank, Make_Model, Model_Year and
 Thefts in any order and case.  Data lines are split on commas outside double quotes
 (``""`` inside quotes is a quote) and bound to the names by position.  Everything is
-a native expression: the split is one regular expression, the binding is array lookups.
+a native expression: the split is a regular expression (a plain comma split for lines
+without quotes), the binding is array lookups.
 
 Outcome of a data line, first rule that applies:
 
@@ -59,7 +60,10 @@ def classify_with_header(data: DataFrame) -> DataFrame:
     """
     positions = _positions(F.col("header"))
     body = F.regexp_replace("line", "\r$", "")
-    fields = F.transform(F.split(body, FIELD_SEPARATOR, -1), _unquote)
+    # Quote-aware splitting scans ahead from every comma; lines without a quote (nearly
+    # all of them) take a plain split that gives the same fields.
+    fields = F.when(body.contains('"'), F.transform(F.split(body, FIELD_SEPARATOR, -1), _unquote)
+                    ).otherwise(F.split(body, ",", -1))
     parsed = data.select(
         "file_name", "line_no", "line", (body == "").alias("_blank"),
         F.size(fields).alias("_n"),
