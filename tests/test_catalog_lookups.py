@@ -22,6 +22,7 @@ CASES = [
     (lq.latest_brand_origin, lq.LATEST_BRAND_ORIGIN_SQL),
     (lq.lookup_error_report, lq.LOOKUP_ERROR_REPORT_SQL),
     (lq.lookup_cache_savings, lq.LOOKUP_CACHE_SAVINGS_SQL),
+    (lq.lookup_answer_conflicts, lq.LOOKUP_ANSWER_CONFLICTS_SQL),
 ]
 
 
@@ -177,3 +178,18 @@ def test_cache_savings_matches_replay(spark):
                                 r.sessions)
                   for r in lk.cache_savings(parsed, ttl_seconds=300, bucket_seconds=10**6).collect()}
     assert one_bucket == got
+
+
+def test_answer_conflicts_keep_null_answers_apart(spark):
+    import datetime
+    at = datetime.datetime(2021, 5, 1, tzinfo=datetime.timezone.utc)
+    # made-up successful and failed lookups: one brand with three answers, one with one
+    rows = [("Ark", 1, at, "A", None), ("ARK", 2, at, None, None), ("ark", 3, at, "A", None),
+            ("ark", 4, at, "Unknown", None), ("ark", 5, at, "B", "bad_shape"),
+            ("Solo", 6, at, "C", None), ("solo", 7, at, "C", None), ("solo", 8, at, None, "x")]
+    parsed = spark.createDataFrame(rows, "brand_query string, lookup_id long, "
+                                   "requested_at timestamp, country_of_origin string, "
+                                   "lookup_error string")
+    got = sorted((r.brand_key, r.country_of_origin or "", r.lookups, round(r.share, 3), r.answers)
+                 for r in lk.answer_conflicts(parsed).collect())
+    assert got == [("ark", "", 1, 0.25, 3), ("ark", "A", 2, 0.5, 3), ("ark", "Unknown", 1, 0.25, 3)]
