@@ -21,6 +21,7 @@ NATIVE = [
     corrections.corrections_latest_upsert, corrections.correction_audit_log,
     corrections.correction_late_arrivals, lookups.lookup_response_parse,
     lookups.latest_brand_origin, lookups.lookup_latency_quantiles,
+    lookups.lookup_cache_savings, lookups.lookup_answer_conflicts,
     sketches.approx_theft_quantiles_by_state, sketches.approx_distinct_models_by_country,
     catalog.brand_catalog_quality,
 ]
@@ -59,3 +60,10 @@ def test_small_corrections_are_broadcast(spark, sf0001):
     plan = _plan(corrections.corrections_upsert_merge(spark, sf0001))
     assert "SortMergeJoin" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_lookup_rows_are_windowed_per_brand_and_time_bucket(spark, sf0001):
+    import re
+    plan = _plan(lookups.lookup_cache_savings(spark, sf0001))
+    row_shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any(re.match(r"brand_key#\d+, bucket#\d+L?, ", p) for p in row_shuffles)
