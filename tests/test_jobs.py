@@ -93,3 +93,38 @@ def test_job_stops_on_failed_lookups(spark, sf0001, tmp_path):
     with pytest.raises(RuntimeError):
         jobs.run(spark, sf0001, str(tmp_path / "run"), fetch=broken)
     jobs.run(spark, sf0001, str(tmp_path / "run2"), fetch=broken, allow_lookup_errors=True)
+
+
+def test_position_changes_brute_force(spark):
+    from theftlens.operators.rankings import position_changes
+    # made-up rankings with a NULL key, a tie in value and entries on one side only
+    before = [("m", None, 1, 9), ("m", "a", 2, 7), ("m", "b", 3, 7), ("s", "x", 1, 4)]
+    after = [("m", "a", 1, 8), ("m", None, 2, 8), ("m", "c", 3, 5), ("s", "x", 1, 5)]
+    schema = "ranking string, group_key string, position int, value long"
+    got = sorted(tuple(r) for r in position_changes(
+        spark.createDataFrame(before, schema), spark.createDataFrame(after, schema),
+        ["ranking", "group_key"], "value").fillna("~", ["group_key"]).collect())
+    expected = []
+    for r, key, pos, val in before:
+        match = [x for x in after if x[:2] == (r, key)]
+        pa, va = (match[0][2], match[0][3]) if match else (None, None)
+        kind = "left" if not match else ("unchanged" if pa == pos else "moved")
+        expected.append((r, key or "~", pos, pa, val, va, kind))
+    for r, key, pos, val in after:
+        if not [x for x in before if x[:2] == (r, key)]:
+            expected.append((r, key or "~", None, pos, None, val, "entered"))
+    assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_ranking_changes_after_side_is_the_corrected_ranking(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    changes = jobs.correction_ranking_changes(spark, data_dir)
+    after = {(r.ranking, r.group_key, r.position_after, r.value_after)
+             for r in changes.where("position_after IS NOT NULL").collect()}
+    ranked = {(r.ranking, r.group_key, r.position,
+               r.total_thefts if r.total_thefts is not None else r.distinct_models)
+              for r in jobs.sql_rankings(spark, data_dir).collect()}
+    assert after == ranked
+    kinds = {r.change for r in changes.collect()}
+    assert kinds <= {"entered", "left", "moved", "unchanged"}

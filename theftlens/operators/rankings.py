@@ -55,3 +55,34 @@ def by_total_then_key(total: str, key: str, null_key_first: bool = False) -> lis
     """Highest total first, NULL totals last, ties by key in code-point order."""
     key_order = F.asc_nulls_first(key) if null_key_first else F.asc(key)
     return [F.desc_nulls_last(total), key_order]
+
+
+def position_changes(before: DataFrame, after: DataFrame, keys: Sequence[str],
+                     value: str) -> DataFrame:
+    """Entries of two rankings side by side: positions, values and the kind of change.
+
+    ``before`` and ``after`` hold ``*keys, position, value`` for small results (one row
+    per ranked entry).  Keys match null-safely.  ``change`` is 'entered' (only after),
+    'left' (only before), 'moved' (other position) or 'unchanged' (same position; the
+    value may still differ).
+    """
+    b = before.select(*keys, F.col("position").alias("position_before"),
+                      F.col(value).alias("value_before"))
+    a = after.select(*[F.col(k).alias(f"_a_{k}") for k in keys],
+                     F.col("position").alias("position_after"),
+                     F.col(value).alias("value_after"))
+    match = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"_a_{k}"))
+        match = cond if match is None else match & cond
+    joined = b.join(a, match, "full")
+    # A side's position is never NULL, so a NULL position tells the missing side.
+    change = (F.when(F.col("position_before").isNull(), F.lit("entered"))
+              .when(F.col("position_after").isNull(), F.lit("left"))
+              .when(F.col("position_before") != F.col("position_after"), F.lit("moved"))
+              .otherwise(F.lit("unchanged")))
+    return joined.select(
+        *[F.when(F.col("position_before").isNotNull(), F.col(k)).otherwise(F.col(f"_a_{k}"))
+          .alias(k) for k in keys],
+        "position_before", "position_after", "value_before", "value_after",
+        change.alias("change"))
