@@ -17,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     result is written to the shared checkpoint folder, so a lost executor costs one round.
     """
     shared_dir(links.sparkSession)
-    stars = links.filter("a <> b").select("a", "b").distinct()
+    stars = links.filter("a <> b").select("a", "b").distinct().checkpoint()
     before = None
     while True:
         both = stars.union(stars.select("b", "a"))

@@ -290,9 +290,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, *, text: str
         own = scanner.value
         for batch in words.slices(batches, text):
             data, offsets = words.utf8(batch.column(text))
-            raw = data[offsets[0]:offsets[-1]].tobytes()
+            raw = data.tobytes()
             found = []
-            for a, b in zip((offsets[:-1] - offsets[0]).tolist(), (offsets[1:] - offsets[0]).tolist()):
+            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 piece = raw[a:b]
                 found.append([])
                 if own.hit(piece):

@@ -40,12 +40,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts and the offsets of each text in them; null counts as empty."""
+    """The bytes of these texts alone and the offsets of each text in them; null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] \
-        if len(texts) else np.zeros(1, np.int64)
-    return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), bounds
+    if not len(texts) or data is None:
+        return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
 def lower(data: np.ndarray) -> np.ndarray:
@@ -56,17 +57,16 @@ def lower(data: np.ndarray) -> np.ndarray:
 def spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = NOT_SPACE,
           ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte, end and text number of every word, a longest run of ``inside`` bytes."""
-    low, high = int(offsets[0]), int(offsets[-1])
-    word = np.zeros(high - low + 2, bool)
-    word[1:-1] = inside[data[low:high]]
+    word = np.zeros(len(data) + 2, bool)
+    word[1:-1] = inside[data]
     here = word[1:-1]
     first, last = here & ~word[:-2], here & ~word[2:]
-    cuts = offsets[1:-1] - low
-    cuts = cuts[(cuts > 0) & (cuts < high - low)]
+    cuts = offsets[1:-1]
+    cuts = cuts[(cuts > 0) & (cuts < len(data))]
     first[cuts] |= here[cuts]
     last[cuts - 1] |= here[cuts - 1]
-    starts = np.flatnonzero(first) + low
-    return starts, np.flatnonzero(last) + low + 1, np.searchsorted(offsets, starts, "right") - 1
+    starts = np.flatnonzero(first)
+    return starts, np.flatnonzero(last) + 1, np.searchsorted(offsets, starts, "right") - 1
 
 
 def mix(values: np.ndarray) -> np.ndarray:
