@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from theftlens.llm import (
     decontaminate,
     fingerprints,
+    language_model,
     line_spread,
     near_duplicates,
     packing,
     secret_scan,
     shards,
     subwords,
+    surrogates,
     toxicity,
 )
 from theftlens.sources.tables import table_path
@@ -117,3 +119,16 @@ def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     given = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint"]
     return fingerprints.likeness(named, ["part", "row"], given, "own",
                                  {"near_edited": "changed", "near_next": "following"})
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document, by a model that six sevenths of them train."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text").withColumn("held_out", fold("doc_id", 7) == 2)
+    return language_model.score(docs, subwords.read_vocabulary())
+
+
+def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates in place of personal data, and how many there are."""
+    docs = table(spark, data_dir, "documents", "doc_id", "text")
+    secret = spark.conf.get("theftlens.surrogates.key", "surrogates")
+    return surrogates.replace_personal_data(docs, secret).select("doc_id", "n_replaced", "text")
