@@ -137,13 +137,12 @@ def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     low, high, count = rows.agg(F.min("key"), F.max("key"), F.count("*")).first()
     low, width = low or 0, max(1, ((high or 0) - (low or 0) + 1) * _GROUP_ROWS // max(count, 1))
     rows = rows.withColumn("part", F.coalesce(F.floor((F.col("key") - low) / width), F.lit(-1)).cast("long"))
-    order = W.orderBy("part")
-    firsts = rows.groupBy("part").agg(F.min(F.struct("key", F.xxhash64("text").alias("h"))).alias("first"))
-    firsts = firsts.select("part", "first", F.lag("part").over(order).alias("before"),
-                           F.max("part").over(W.partitionBy()).alias("last"))
-    border = rows.join(firsts, "part").filter(
-        F.col("key").eqNullSafe(F.col("first.key")) & (F.xxhash64("text") == F.col("first.h")))
-    border = border.dropDuplicates(["part"]).select("key", "text", F.coalesce("before", "last").alias("part"), F.lit(1).alias("border"))
+    first = F.struct("key", F.xxhash64("text").alias("h"))
+    firsts = rows.groupBy("part").agg(F.min_by(F.struct("key", "text"), first).alias("first"))
+    # One row without a text for each range.
+    ranges = rows.select("part").distinct().select(
+        "part", F.coalesce(F.lag("part").over(W.orderBy("part")), F.max("part").over(W.partitionBy())).alias("before"))
+    border = firsts.join(ranges, "part").select("first.*", F.col("before").alias("part"), F.lit(1).alias("border"))
     both = rows.withColumn("border", F.lit(0)).unionByName(border)
     following = W.partitionBy("part").orderBy("border", "key", F.xxhash64("text"))
     return (both.select("*", F.lead("text").over(following).alias("next"), F.row_number().over(following).alias("row"))
