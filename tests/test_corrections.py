@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from theftlens.plans import corrections as q
-from tests.conftest import assert_same_bag
+from tests.conftest import assert_same_bag, broadcasting
 
 CASES = [
     (q.corrections_update_merge, q.CORRECTIONS_UPDATE_MERGE_SQL),
@@ -31,17 +31,17 @@ def test_matches_sql_on_odd_rows(spark, odd, fn, sql):
 
 @pytest.mark.parametrize("mode,sql", [("update", q.CORRECTIONS_UPDATE_MERGE_SQL),
                                       ("upsert", q.CORRECTIONS_UPSERT_MERGE_SQL)])
-def test_shuffled_plan_matches_broadcast_plan(spark, odd, mode, sql):
+@pytest.mark.parametrize("on", [True, False])
+def test_merge_with_and_without_broadcasting(spark, odd, mode, sql, on):
     from theftlens.operators import merge as m
     from theftlens.sources.tables import REPORT_KEY, read_table
     base = read_table(spark, odd, "theft_reports", q.CORRECTED)
     fixes = read_table(spark, odd, "theft_corrections")
-    shuffled = m.merge(base, fixes, REPORT_KEY, q.VALUES, mode, broadcast_rows=0)
-    assert_same_bag(shuffled.withColumn("thefts", F.expr(
-        "try_cast(regexp_extract(thefts, '^\\\\s*([+-]?[0-9]+)(\\\\.[0-9]+)?\\\\s*$', 1) as int)")),
-        sql, odd)
-    plan = shuffled._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" not in plan or mode == "update"
+    with broadcasting(spark, on):
+        merged = m.merge(base, fixes, REPORT_KEY, q.VALUES, mode)
+        assert_same_bag(merged.withColumn("thefts", F.expr(
+            "try_cast(regexp_extract(thefts, '^\\\\s*([+-]?[0-9]+)(\\\\.[0-9]+)?\\\\s*$', 1) as int)")),
+            sql, odd)
 
 
 def _made_up(spark):
@@ -61,13 +61,12 @@ def _made_up(spark):
     return base, fixes
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_merge_edge_cases(spark, broadcast_rows):
+def test_merge_edge_cases(spark):
     from theftlens.operators import merge as m
     from theftlens.sources.tables import REPORT_KEY
     base, fixes = _made_up(spark)
     for mode in ("update", "upsert"):
-        got = q._cast(m.merge(base, fixes, REPORT_KEY, q.VALUES, mode, broadcast_rows))
+        got = q._cast(m.merge(base, fixes, REPORT_KEY, q.VALUES, mode))
         rows = {(r.report_id, r.state, r.make_model): (r.rank, r.thefts) for r in got.collect()}
         assert rows[(1, "A", "m x")] == (1, 12)
         assert rows[(2, "A", "m y")] == (9, 9)

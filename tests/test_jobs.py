@@ -28,7 +28,7 @@ def test_theft_report_job_upsert(spark, sf001, tmp_path):
     per_file = (origins.withColumn("f", F.input_file_name())
                 .groupBy("country_of_origin").agg(F.count_distinct("f").alias("files")))
     assert per_file.where("files > 1").count() == 0
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         jobs.theft_report_job(spark, sf001, out)
     jobs.theft_report_job(spark, sf001, out, replace_origin=True)
 

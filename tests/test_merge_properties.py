@@ -5,6 +5,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.conftest import broadcasting
 from theftlens.operators import merge as m
 
 KEYS = ["state", "make_model"]
@@ -61,17 +62,22 @@ def _expected_latest(base, fixes):
 
 
 @settings(max_examples=25, deadline=None)
-@given(base_rows, fix_rows, st.sampled_from([0, 100]))
-def test_merges_match_rules(spark, base, fixes, broadcast_rows):
+@given(base_rows, fix_rows, st.booleans())
+def test_merges_match_rules(spark, base, fixes, on):
+    with broadcasting(spark, on):
+        _check_merges(spark, base, fixes)
+
+
+def _check_merges(spark, base, fixes):
     b = [(i, *r) for i, r in enumerate(base)]
     f = [(100 + i, r[0], r[1], r[2], r[3], T0 + dt.timedelta(days=r[4])) for i, r in enumerate(fixes)]
     bdf = spark.createDataFrame(b, BASE_SCHEMA)
     fdf = spark.createDataFrame(f, FIX_SCHEMA)
     for mode, upsert in (("update", False), ("upsert", True)):
-        got = sorted((tuple(r) for r in m.merge(bdf, fdf, KEYS, VALUES, mode, broadcast_rows)
+        got = sorted((tuple(r) for r in m.merge(bdf, fdf, KEYS, VALUES, mode)
                       .collect()), key=repr)
         assert got == _expected_pairwise(b, f, upsert)
     latest = m.latest_per_key(fdf, KEYS, VALUES)
-    got = sorted((tuple(r) for r in m.merge(bdf, latest, KEYS, VALUES, "upsert", broadcast_rows)
+    got = sorted((tuple(r) for r in m.merge(bdf, latest, KEYS, VALUES, "upsert")
                   .collect()), key=repr)
     assert got == _expected_latest(b, f)

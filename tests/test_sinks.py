@@ -3,6 +3,7 @@
 import glob
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -13,7 +14,8 @@ from theftlens.sources.tables import read_csvs
 def _df(spark):
     # made-up rows with spaces, commas, quotes and non-ASCII text
     return spark.createDataFrame(
-        [(" a ", "X", 3), ("b,c", "Y Z", 1), ('say "hi"', "X", 2), ("Škarov", "Ä/B", 4)],
+        [(" a ", "X", 3), ("b,c", "Y Z", 1), ('say "hi"', "X", 2), ("Škarov", "Ä/B", 4),
+         ('"say ""hi"", x', "X", 5), ("\\N", "X", 6)],
         "name string, key string, n int")
 
 
@@ -31,7 +33,7 @@ def test_write_csv_replaces_and_keeps_spaces(spark, tmp_path):
 def test_clustered_refuses_existing_target(spark, tmp_path):
     path = str(tmp_path / "c")
     sinks.write_clustered(_df(spark), path, "key")
-    with pytest.raises(Exception):
+    with pytest.raises(AnalysisException, match="already exists"):
         sinks.write_clustered(_df(spark), path, "key")
     sinks.write_clustered(_df(spark), path, "key", replace=True)
     (back,) = read_csvs(spark, [path])
@@ -46,7 +48,7 @@ def test_ranked_file_in_order(spark, tmp_path):
     files = glob.glob(f"{path}/part-*.csv")
     assert len(files) == 1
     ns = [int(line.rsplit(",", 1)[1]) for line in open(files[0], encoding="utf-8").read().splitlines()]
-    assert ns == [1, 2, 3, 4]
+    assert ns == [1, 2, 3, 4, 5, 6]
 
 
 def test_split_round_trip(spark, tmp_path):

@@ -1,14 +1,8 @@
 """Keyed merges of corrections into a fact table.
 
-Rows match when every key column is equal or NULL on both sides.  The plan depends on
-the size of the corrections, checked before planning:
-
-* at most ``broadcast_rows`` corrections: they are broadcast and the facts are never
-  shuffled.  The upsert adds the unmatched corrections by filtering the facts' keys
-  against the broadcast corrections (map-side) and anti-joining the corrections with
-  that small result.
-* more: one shuffled join of facts and corrections on the key; the upsert is the same
-  single pass as a full outer join.
+Rows match when every key column is equal or NULL on both sides.  Spark chooses how to join
+from the sizes it knows in bytes: small corrections are broadcast and the facts stay where
+they are, large ones are joined by a shuffle on the key.
 """
 
 from __future__ import annotations
@@ -19,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from theftlens.functions import null_safe_match
-from theftlens.operators.sizing import BROADCAST_ROWS, at_most_rows
 
 UPDATE = "update"
 UPSERT = "upsert"
@@ -34,8 +27,7 @@ def _match(keys: Sequence[str]):
 
 
 def merge(base: DataFrame, corrections: DataFrame, keys: Sequence[str],
-          values: Sequence[str], mode: str = UPSERT,
-          broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+          values: Sequence[str], mode: str = UPSERT) -> DataFrame:
     """Apply corrections to ``base``; non-NULL corrected values win per column.
 
     Each base row pairs with every matching correction (two corrections for one key give
@@ -51,33 +43,14 @@ def merge(base: DataFrame, corrections: DataFrame, keys: Sequence[str],
     # Correction columns get names of their own, so base and corrections may share lineage.
     c = corrections.select(*[F.col(k).alias(f"_ck_{k}") for k in keys],
                            *[F.col(v).alias(f"_cv_{v}") for v in values])
-    if at_most_rows(c, broadcast_rows):
-        return _merge_broadcast(base, c, keys, values, mode)
-    b = base.withColumn("_in_base", F.lit(True))
-    joined = b.join(c, _match(keys), "left" if mode == UPDATE else "full")
-    in_base = F.coalesce(F.col("_in_base"), F.lit(False))
-    out = []
-    for name in base.columns:
-        if name in values:
-            out.append(F.coalesce(F.col(f"_cv_{name}"), F.col(name)).alias(name))
-        elif name in keys and mode == UPSERT:
-            out.append(F.when(in_base, F.col(name)).otherwise(F.col(f"_ck_{name}")).alias(name))
-        else:
-            out.append(F.col(name))
-    return joined.select(*out)
-
-
-def _merge_broadcast(base: DataFrame, c: DataFrame, keys: Sequence[str],
-                     values: Sequence[str], mode: str) -> DataFrame:
-    joined = base.join(F.broadcast(c), _match(keys), "left")
+    joined = base.join(c, _match(keys), "left")
     updated = joined.select(*[
         (F.coalesce(F.col(f"_cv_{n}"), F.col(n)).alias(n) if n in values else F.col(n))
         for n in base.columns])
     if mode == UPDATE:
         return updated
     hit_keys = (base.select(*keys)
-                .join(F.broadcast(c.select(*[f"_ck_{k}" for k in keys])), _match(keys),
-                      "left_semi")
+                .join(c.select(*[f"_ck_{k}" for k in keys]), _match(keys), "left_semi")
                 .distinct())
     unmatched = c.join(hit_keys, _match(keys), "left_anti")
     inserted = unmatched.select(*[
@@ -104,8 +77,7 @@ def latest_per_key(corrections: DataFrame, keys: Sequence[str], values: Sequence
 
 
 def audit(base: DataFrame, corrections: DataFrame, keys: Sequence[str],
-          values: Sequence[str], id_col: str = "correction_id",
-          broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+          values: Sequence[str], id_col: str = "correction_id") -> DataFrame:
     """Per correction: matching base rows and whether it updates, keeps or inserts.
 
     'inserted' when nothing matches; 'unchanged' when every matching row already holds
@@ -113,11 +85,9 @@ def audit(base: DataFrame, corrections: DataFrame, keys: Sequence[str],
     Base rows are first combined per (key, values), so repeated rows cost nothing extra.
     """
     c = corrections.select(id_col, *keys, *[F.col(v).alias(f"_c_{v}") for v in values])
-    relevant = base
-    if at_most_rows(c, broadcast_rows):
-        # Only facts whose key has a correction matter; drop the rest before the shuffle.
-        small = F.broadcast(c.select(*keys))
-        relevant = base.join(small, null_safe_match(base, small, keys), "left_semi")
+    # Only facts whose key has a correction matter; drop the rest before they are combined.
+    wanted = c.select(*keys)
+    relevant = base.join(wanted, null_safe_match(base, wanted, keys), "left_semi")
     levels = relevant.groupBy(*keys, *values).agg(F.count(F.lit(1)).alias("_n"))
     joined = c.join(levels, null_safe_match(c, levels, keys), "left")
     same = F.lit(True)

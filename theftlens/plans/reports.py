@@ -124,11 +124,12 @@ FROM theft_reports WHERE model_year IS NOT NULL GROUP BY 1"""
 def late_report_rows(spark: SparkSession, data_dir: str, days: int = 120) -> DataFrame:
     """Per source file: rows, rows loaded after Jan 1 of the next year plus ``days``, last load."""
     r = _reports(spark, data_dir, ["source_file", "report_year", "loaded_at"])
-    deadline = F.expr(
-        f"timestampadd(DAY, {int(days)}, make_timestamp(report_year + 1, 1, 1, 0, 0, 0, 'UTC'))")
+    # In microseconds, so that a day has 24 hours in every session time zone.
+    deadline = F.unix_micros(F.expr("make_timestamp(report_year + 1, 1, 1, 0, 0, 0, 'UTC')")) \
+        + F.lit(int(days) * 86_400_000_000)
     return r.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("report_rows"),
-        F.count_if(F.col("loaded_at") > deadline).alias("late_rows"),
+        F.count_if(F.unix_micros("loaded_at") > deadline).alias("late_rows"),
         F.max("loaded_at").alias("last_loaded_at"))
 
 

@@ -1,10 +1,9 @@
 """Raw report CSV lines to typed rows, with a quarantine for lines that do not fit.
 
 Each file's first line is its header; it names State, Rank, Make_Model, Model_Year and
-Thefts in any order and case.  Data lines are split on commas outside double quotes
-(``""`` inside quotes is a quote) and bound to the names by position.  Everything is
-a native expression: the split is a regular expression (a plain comma split for lines
-without quotes), the binding is array lookups.
+Thefts in any order and case.  Data lines are read by Spark's CSV parser (``""`` inside
+quotes is a quote, and a quote inside an unquoted field is text) and bound to the names by
+position.
 
 Outcome of a data line, first rule that applies:
 
@@ -25,20 +24,14 @@ from theftlens.functions import lenient_int
 COLUMNS = ["state", "rank", "make_model", "model_year", "thefts"]
 NUMERIC = ["rank", "model_year", "thefts"]
 REASONS = ["field_count", "bad_header", "bad_number"]
-# A comma followed by an even number of double quotes up to the end of the line lies
-# outside any quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_FIELDS = ", ".join(f"f{k} string" for k in range(len(COLUMNS))) + ", misfit string"
+_CSV = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misfit",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 TYPED_COLUMNS = ["file_name", "line_no", "state", "rank", "make_model", "model_year",
                  "thefts", "report_year"]
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.rlike(r'^".*"$') & (F.length(field) >= 2),
-                  F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def header_lines(lines: DataFrame) -> DataFrame:
     """Per file, the text of its header line: ``file_name, header`` (copies count once)."""
     return (lines.where(F.col("line_no") == 1).groupBy("file_name")
@@ -46,7 +39,7 @@ def header_lines(lines: DataFrame) -> DataFrame:
 
 
 def _positions(header: Column) -> list[Column]:
-    text = F.regexp_replace(F.regexp_replace(header, "^\ufeff", ""), "\r$", "")
+    text = F.regexp_replace(F.regexp_replace(header, "^\ufeff", ""), r"\r\z", "")
     names = F.transform(F.split(text, ",", -1),
                         lambda n: F.lower(F.regexp_replace(n, r"^\s+|\s+$", "")))
     return [F.coalesce(F.array_position(names, c), F.lit(0)).cast("int") for c in COLUMNS]
@@ -59,14 +52,14 @@ def classify_with_header(data: DataFrame) -> DataFrame:
     none).  Returns ``file_name, line_no, line, outcome`` and the typed report columns.
     """
     positions = _positions(F.col("header"))
-    body = F.regexp_replace("line", "\r$", "")
-    # Quote-aware splitting scans ahead from every comma; lines without a quote (nearly
-    # all of them) take a plain split that gives the same fields.
-    fields = F.when(body.contains('"'), F.transform(F.split(body, FIELD_SEPARATOR, -1), _unquote)
-                    ).otherwise(F.split(body, ",", -1))
-    parsed = data.select(
-        "file_name", "line_no", "line", (body == "").alias("_blank"),
-        F.size(fields).alias("_n"),
+    body = F.regexp_replace("line", r"\r\z", "")
+    read = data.select("file_name", "line_no", "line", "header", (body == "").alias("_blank"),
+                       F.from_csv(body, F.lit(_FIELDS), _CSV).alias("_csv"))
+    # The parser gives NULL for an empty field.
+    fields = F.array(*[F.coalesce(f"_csv.f{k}", F.lit("")) for k in range(len(COLUMNS))])
+    parsed = read.select(
+        "file_name", "line_no", "line", "_blank",
+        (F.col("_csv").isNull() | F.col("_csv.misfit").isNotNull()).alias("_misfit"),
         (F.col("header").isNull() | F.greatest(*[p == 0 for p in positions])).alias("_bad_header"),
         *[F.when(p > 0, F.try_element_at(fields, p)).alias(f"_t_{c}")
           for c, p in zip(COLUMNS, positions)])
@@ -76,7 +69,7 @@ def classify_with_header(data: DataFrame) -> DataFrame:
         bad_number = bad_number | ((text != "") & lenient_int(text).isNull())
     outcome = (F.when(F.col("_blank"), F.lit("blank"))
                .when(F.col("_bad_header"), F.lit("bad_header"))
-               .when(F.col("_n") != 5, F.lit("field_count"))
+               .when(F.col("_misfit"), F.lit("field_count"))
                .when(bad_number, F.lit("bad_number"))
                .otherwise(F.lit("accepted")))
     accepted = outcome == "accepted"

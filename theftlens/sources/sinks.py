@@ -8,12 +8,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 def _writer(df: DataFrame, header: bool, mode: str):
-    return (df.write.mode(mode).option("header", header)
+    return (df.write.mode(mode).option("header", header).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False))
 
@@ -39,7 +40,7 @@ def write_clustered(df: DataFrame, path: str, key: str, header: bool = True,
 
 
 # Marker for NULL in split exports, so that NULL and the empty string both survive.
-NULL_MARKER = "\\N"
+NULL_MARKER = "\x1aNULL"
 
 
 def write_split(df: DataFrame, path: str, key: str, header: bool = False,
@@ -48,7 +49,7 @@ def write_split(df: DataFrame, path: str, key: str, header: bool = False,
 
     Folder names are escaped by Spark, so values with spaces, slashes or non-ASCII
     letters survive; a NULL value gets Spark's default partition folder.  Every field is
-    quoted and NULL is written as ``\\N``, so a one-column row never becomes a blank line.
+    quoted and NULL is written as a marker that begins with a control character, so a one-column row never becomes a blank line.
     """
     (_writer(df, header, mode).option("quoteAll", True).option("nullValue", NULL_MARKER)
      .partitionBy(key).csv(path))
@@ -59,7 +60,7 @@ def read_split(spark: SparkSession, path: str, key: str, row_schema: StructType,
     """Read back what ``write_split`` wrote, restoring ``key`` (as text) from the folders."""
     schema = StructType(list(row_schema.fields)).add(key, "string")
     return (spark.read.schema(schema).option("header", header).option("basePath", path)
-            .option("multiLine", True).option("nullValue", NULL_MARKER)
+            .option("multiLine", True).option("nullValue", NULL_MARKER).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path)
             .select(*row_schema.fieldNames(), F.col(key)))
@@ -73,3 +74,24 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``, on any storage that Spark reads."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table with rows is at ``path``."""
+    try:
+        return not spark.read.parquet(path).isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise

@@ -99,5 +99,5 @@ def read_csvs(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, ...
     return tuple(
         spark.read.option("header", True).option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(p)
+        .option("escape", '"').csv(p)
         for p in paths)

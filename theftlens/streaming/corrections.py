@@ -15,6 +15,7 @@ from theftlens.operators import merge as m
 from theftlens.plans.corrections import CORRECTED, VALUES, corrected
 from theftlens.plans.corrections import CORRECTIONS_LATEST_UPSERT_SQL
 from theftlens.session import new_run_dir
+from theftlens.sources.sinks import has_rows
 from theftlens.sources.tables import REPORT_KEY, read_table
 from theftlens.streaming.common import (
     compact,
@@ -29,8 +30,15 @@ _STATE = ", ".join(f"{v} struct<submitted_at timestamp, correction_id bigint, va
 
 
 def store_base(reports: DataFrame, output_dir: str) -> None:
-    """Write the report snapshot the stream upserts into (once per output folder)."""
-    reports.select(*CORRECTED).write.mode("ignore").parquet(f"{output_dir}/base")
+    """Write the report snapshot the stream upserts into (once per output folder).
+
+    A second small table says that the snapshot is whole; one that a stop left half written
+    is replaced.
+    """
+    spark, done = reports.sparkSession, f"{output_dir}/base_written"
+    if not has_rows(spark, done):
+        reports.select(*CORRECTED).write.mode("overwrite").parquet(f"{output_dir}/base")
+        spark.range(1).write.mode("overwrite").parquet(done)
 
 
 def start_corrections(corrections: DataFrame, output_dir: str, trigger: dict | None = None):
