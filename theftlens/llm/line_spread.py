@@ -19,7 +19,7 @@ _BAND = 0.2
 
 def _line_hashes(text: Column, min_words: int) -> Column:
     """Hashes of the distinct lines with enough words, surrounding white space left out."""
-    lines = F.transform(F.split(text, "\n", -1), F.trim)
+    lines = F.transform(F.split(text, "\n", -1), lambda x: F.trim(x))
     long_enough = F.filter(lines, lambda x: x.rlike(r"^\S+(\s+\S+){%d}" % (min_words - 1)))
     return F.array_distinct(F.transform(long_enough, lambda x: F.xxhash64(x)))
 

@@ -63,6 +63,8 @@ class Subwords:
     def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                ) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the given words one after another, and the first position of each word."""
+        if not len(starts):
+            return np.zeros(0, np.int64), np.zeros(1, np.int64)
         odd = ~_PLAIN[data]
         for a, b in _ODD:
             odd[:-1] |= (data[:-1] == a) & (data[1:] == b)
