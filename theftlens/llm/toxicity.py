@@ -40,8 +40,8 @@ def features(texts: pa.Array, bits: int = BITS) -> list[np.ndarray]:
     return out
 
 
-def fit(rows: list[tuple[np.ndarray, float]], bits: int = BITS, *, alpha: float = 0.1,
-        beta: float = 1.0, l1: float = 1.0, l2: float = 1.0, passes: int = 4) -> np.ndarray:
+def fit(rows: list[tuple[np.ndarray, float]], bits: int = BITS, *, alpha: float = 1.0,
+        beta: float = 1.0, l1: float = 3.0, l2: float = 0.1, passes: int = 8) -> np.ndarray:
     """Weights of all slots, the last one for the constant, learned row by row."""
     size = 1 << bits
     z, n = np.zeros(size + 1), np.zeros(size + 1)
