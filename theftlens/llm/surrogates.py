@@ -19,14 +19,21 @@ FEMALE = ["Mrs", "Ms", "Miss", "Madam", "Madame", "Frau", "Señora", "Госпо
 MALE = ["Mr", "Sir", "Monsieur", "Herr", "Señor", "Господин", "Κύριος"]
 _TITLE = "(?:" + "|".join(FEMALE + MALE) + r")\.?"
 
-PATTERN = "|".join([
-    r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
-    r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
-    r"(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)",
-    rf"(?<!\p{{L}}){_TITLE} \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+_LOCAL = "A-Za-z0-9._%+-"
+_CAPITALS = "".join(sorted({title[0] for title in FEMALE + MALE}))
+
+# The looks ahead and behind at the start of each part let the search leave most positions at once.
+_EMAIL = rf"(?:(?<![{_LOCAL}])|\G)[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+_OTHERS = "|".join([
+    r"(?=[\d+(])(?:" + "|".join([
+        r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
+        r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
+        r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+        r"(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)",
+    ]) + ")",
+    rf"(?=[{_CAPITALS}])(?<!\p{{L}}){_TITLE} \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 ])
+PATTERN = f"{_EMAIL}|{_OTHERS}"
 
 # Syllables of surrogate names by script; a name ends with one that fits the gender.
 SYLLABLES = {
@@ -36,6 +43,12 @@ SYLLABLES = {
 }
 
 
+def personal_data(text: Column) -> Column:
+    """All personal data of a text, in order; the search for e-mail addresses needs an ``@``."""
+    return (F.when(text.contains("@"), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)))
+            .otherwise(F.regexp_extract_all(text, F.lit(_OTHERS), F.lit(0))))
+
+
 def _draw(choices: list[str], *seed: Column) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in choices]),
                         (F.pmod(F.xxhash64(*seed), F.lit(len(choices))) + 1).cast("int"))
@@ -108,15 +121,15 @@ def replace_personal_data(docs: DataFrame, secret: str, *, key: str = "doc_id",
     docs = docs.drop(count)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
     body = F.col(f"_row.`{text}`")
-    found = (rows.filter(body.rlike(PATTERN))
-             .select(F.col(f"_row.`{key}`").alias("k"), F.xxhash64(body).alias("h"),
-                     F.explode(F.array_distinct(F.regexp_extract_all(body, F.lit(PATTERN), F.lit(0)))).alias("value"))
-             .distinct().checkpoint())
+    # The outer form keeps Spark from searching every text once more to leave out empty lists.
+    found = (rows.select(F.col(f"_row.`{key}`").alias("k"), F.xxhash64(body).alias("h"),
+                         F.explode_outer(F.array_distinct(personal_data(body))).alias("value"))
+             .filter("value is not null").distinct().checkpoint())
     table = surrogate_table(found.select("value").distinct(), secret)
     given = (found.join(table, "value").groupBy("k", "h")
              .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("given")))
     joined = rows.join(given, F.col(f"_row.`{key}`").eqNullSafe(F.col("k")) & (F.xxhash64(body) == F.col("h")), "left")
-    values = F.regexp_extract_all(body, F.lit(PATTERN), F.lit(0))
+    values = personal_data(body)
     new = F.concat(F.transform(values, lambda v: F.element_at("given", v)), F.array(F.lit("")))
     pieces = F.zip_with(F.split(body, PATTERN, -1), new, lambda a, b: F.concat(a, b))
     known = F.col("given").isNotNull()
