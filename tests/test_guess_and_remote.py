@@ -97,3 +97,21 @@ def test_alias_candidates_cover_only_unknown_tokens(spark, sf001):
     assert {r.method for r in got} <= {"normalized_brand", "damaged_name"}
     total = origins.unknown_origin_models(spark, sf001).agg(F.sum("report_rows")).first()[0]
     assert sum(r.report_rows for r in got) <= total
+
+
+def test_brands_are_asked_for_once_whatever_their_case(spark, sf0001, tmp_path):
+    from theftlens.plans.lookups import remote_brand_lookup
+
+    def fake_fetch(brand):  # stands in for the catalog service
+        return '[{"countryOfOrigin": "C-%s"}]' % brand
+
+    got = remote_brand_lookup(spark, sf0001, output_dir=str(tmp_path / "answers"), fetch=fake_fetch).collect()
+    brands = [r.brand for r in got]
+    assert brands and len(set(brands)) == len(brands) and all(b == b.lower() for b in brands)
+    assert all(r.country_of_origin == f"C-{r.brand}" for r in got)
+
+
+def test_a_missing_service_address_is_an_error_of_each_brand(spark, sf0001, tmp_path):
+    from theftlens.plans.lookups import remote_brand_lookup
+    got = remote_brand_lookup(spark, sf0001, output_dir=str(tmp_path / "answers")).collect()
+    assert got and all(r.country_of_origin is None and "is not set" in r.lookup_error for r in got)

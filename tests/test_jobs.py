@@ -128,3 +128,16 @@ def test_ranking_changes_after_side_is_the_corrected_ranking(spark, request, whi
     assert after == ranked
     kinds = {r.change for r in changes.collect()}
     assert kinds <= {"entered", "left", "moved", "unchanged"}
+
+
+def test_loads_write_what_they_report(spark, sf001, tmp_path):
+    from theftlens.plans import catalog, corrections, ingest
+    out = str(tmp_path)
+    typed = ingest.report_typed_load(spark, sf001, f"{out}/a")
+    nulls = {r.column_name: r.nulls for r in spark.read.parquet(f"{out}/a/null_counts").collect()}
+    assert nulls == {c: typed.where(f"{c} is null").count() for c in ingest.REQUIRED}
+    fixes = corrections.corrections_typed_load(spark, sf001, f"{out}/b")
+    assert spark.read.parquet(f"{out}/b/malformed_counts").first()[0] == fixes.where("thefts_malformed").count() > 0
+    flagged = catalog.brand_catalog_load(spark, sf001, f"{out}/c")
+    repeated = {r.brand_key for r in spark.read.parquet(f"{out}/c/repeated_names").collect()}
+    assert repeated == {r.brand_key for r in flagged.where("not is_first").collect()} != set()

@@ -44,14 +44,13 @@ def test_facts_join_catalog_by_broadcast(spark, sf001):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_keyword_join_plan_matches_predicates(spark, request, which):
+def test_keyword_counts_of_any_reports(spark, request, which):
     from theftlens.operators import keywords as kw
     from theftlens.sources.tables import read_table
     data_dir = request.getfixturevalue(which)
     reports = read_table(spark, data_dir, "theft_reports", ["make_model"])
     brands = read_table(spark, data_dir, "car_brands")
-    by_join = kw.keyword_counts_by_join(reports, brands)
-    assert_same_bag(by_join, q.COUNTRY_KEYWORD_COUNTS_SQL, data_dir)
+    assert_same_bag(kw.keyword_counts(reports, brands), q.COUNTRY_KEYWORD_COUNTS_SQL, data_dir)
 
 
 def test_keyword_join_on_made_up_names(spark):
@@ -65,9 +64,3 @@ def test_keyword_join_on_made_up_names(spark):
     got = {(r.make_model, r.country_of_origin) for r in kw.model_keyword_matches(models, brands).collect()}
     assert got == {("xABy", "X"), ("xABy", "Y"), ("a", "Y"), ("50%", "Y"), ("5% off", "Y"),
                    ("5% off", "W")}
-
-
-def test_large_catalog_plans_match_sql(spark, odd, monkeypatch):
-    monkeypatch.setattr(q, "EXPRESSION_KEYWORDS", 0)
-    assert_same_bag(q.country_keyword_counts(spark, odd), q.COUNTRY_KEYWORD_COUNTS_SQL, odd)
-    assert_same_bag(q.keyword_join_mismatch_rows(spark, odd), q.KEYWORD_JOIN_MISMATCH_ROWS_SQL, odd)

@@ -25,6 +25,7 @@ CASES = [
     (q.state_rank_recompute, q.STATE_RANK_RECOMPUTE_SQL),
     (q.rank_consistency_check, q.RANK_CONSISTENCY_CHECK_SQL),
     (q.report_profile, q.REPORT_PROFILE_SQL),
+    (q.report_delivery_lag, q.REPORT_DELIVERY_LAG_SQL),
 ]
 
 

@@ -3,85 +3,16 @@
 A country's keywords are its catalog brand names as stored.  A model matches a country
 when its lower-cased text contains any lower-cased keyword as a literal substring.
 
-Two exact plans, chosen by the number of keywords:
-
-* up to ``EXPRESSION_KEYWORDS``: the keywords are read once and become native
-  ``contains`` predicates, evaluated once per distinct model name; no join at all.
-* more: every substring of each distinct model name whose length some keyword has is
-  generated and equi-joined with the keywords, so the work grows with the names, not
-  with the product of names and keywords, and nothing passes through the driver.
+Every substring of each distinct model name whose length some keyword has is generated and
+equi-joined with the keywords, so the work grows with the names, not with the product of
+names and keywords, and a catalog of any size takes the same plan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXPRESSION_KEYWORDS = 256
-MAX_KEYWORDS = EXPRESSION_KEYWORDS
-
-
-def catalog_keywords(brands: DataFrame, max_keywords: int = MAX_KEYWORDS
-                     ) -> dict[str, list[str]] | None:
-    """Country -> distinct brand names as stored, in code-point order.
-
-    Returns None when the catalog holds more than ``max_keywords`` distinct (country,
-    brand) pairs: they would make too large a query plan, and callers switch to
-    ``model_keyword_matches``.  At most ``max_keywords + 1`` pairs are read.
-    """
-    pairs = (brands.select("country_of_origin", "car_brand")
-             .where(F.col("country_of_origin").isNotNull() & F.col("car_brand").isNotNull())
-             .distinct().limit(max_keywords + 1).collect())
-    if len(pairs) > max_keywords:
-        return None
-    out: dict[str, list[str]] = {}
-    for country, brand in sorted((r[0], r[1]) for r in pairs):
-        out.setdefault(country, []).append(brand)
-    return out
-
-
-def mentions_any(text: str | Column, keywords: Sequence[str]) -> Column:
-    """Lower-cased ``text`` contains any lower-cased keyword literally; NULL text is False."""
-    col = F.lower(F.col(text) if isinstance(text, str) else text)
-    if not keywords:
-        return F.lit(False)
-    hit = reduce(lambda a, b: a | b, [col.contains(F.lit(k.lower())) for k in keywords])
-    return F.coalesce(hit, F.lit(False))
-
-
-def keyword_counts(reports: DataFrame, keywords: dict[str, list[str]]) -> DataFrame:
-    """Per catalog country: number of keywords and of report rows that mention one.
-
-    Rows are first counted per distinct model name (combined map-side), so each
-    predicate runs once per distinct name instead of once per row.
-    """
-    per_model = reports.groupBy("make_model").agg(F.count(F.lit(1)).alias("rows"))
-    countries = list(keywords)
-    if not countries:
-        return reports.sparkSession.createDataFrame(
-            [], "country_of_origin string, keywords bigint, matched_rows bigint")
-    sums = per_model.agg(*[
-        F.coalesce(F.sum(F.when(mentions_any("make_model", keywords[c]), F.col("rows"))),
-                   F.lit(0)).cast("bigint").alias(f"m{i}")
-        for i, c in enumerate(countries)])
-    entries = [F.struct(F.lit(c).alias("country_of_origin"),
-                        F.lit(len(set(keywords[c]))).cast("bigint").alias("keywords"),
-                        F.col(f"m{i}").alias("matched_rows"))
-               for i, c in enumerate(countries)]
-    return sums.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-
-
-def keyword_countries(text: str, keywords: dict[str, list[str]]) -> Column:
-    """Array of the countries whose keywords ``text`` mentions, in code-point order."""
-    hits = [F.when(mentions_any(text, kws), F.lit(c)) for c, kws in sorted(keywords.items())]
-    if not hits:
-        return F.array().cast("array<string>")
-    return F.filter(F.array(*hits), lambda x: x.isNotNull())
-
-
 def model_keyword_matches(models: DataFrame, brands: DataFrame) -> DataFrame:
     """Distinct ``make_model, country_of_origin`` pairs where the name mentions a keyword.
 
@@ -119,8 +50,8 @@ def model_keyword_matches(models: DataFrame, brands: DataFrame) -> DataFrame:
     return hits.distinct()
 
 
-def keyword_counts_by_join(reports: DataFrame, brands: DataFrame) -> DataFrame:
-    """``keyword_counts`` through ``model_keyword_matches``, for catalogs of any size."""
+def keyword_counts(reports: DataFrame, brands: DataFrame) -> DataFrame:
+    """Per catalog country: number of keywords and of report rows that mention one."""
     per_model = reports.groupBy("make_model").agg(F.count(F.lit(1)).alias("rows"))
     matched = (model_keyword_matches(per_model, brands).join(per_model, "make_model")
                .groupBy("country_of_origin").agg(F.sum("rows").alias("matched_rows")))

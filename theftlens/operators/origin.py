@@ -39,16 +39,10 @@ def with_origin(df: DataFrame, brands: DataFrame, model: str = "make_model",
 def model_origin(reports: DataFrame, brands: DataFrame) -> DataFrame:
     """One row per distinct non-null make_model with its country of origin.
 
-    Each distinct (lower-cased) brand token is resolved once against the catalog, and
-    the answers are joined back to the models.
+    The folded catalog is joined straight to the distinct models, so the reports are read once.
     """
-    models = (reports.select("make_model").where(F.col("make_model").isNotNull()).distinct()
-              .withColumn("brand_key", fold(first_token("make_model"))))
-    catalog = folded_catalog(brands)
-    answers = (models.select("brand_key").distinct().join(catalog, "brand_key", "left")
-               .select("brand_key", F.coalesce("country_of_origin", F.lit(UNKNOWN))
-                       .alias("country_of_origin")))
-    return models.join(answers, "brand_key").select("make_model", "country_of_origin")
+    models = reports.select("make_model").where(F.col("make_model").isNotNull()).distinct()
+    return with_origin(models, brands).select("make_model", "country_of_origin")
 
 
 def remote_model_origin(reports: DataFrame, fetch, retries: int = 2,

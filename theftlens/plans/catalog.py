@@ -6,16 +6,13 @@ accents are not folded.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from theftlens.functions import fold, trim_ws
+from theftlens.session import new_run_dir
 from theftlens.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 CATALOG = ["brand_id", "car_brand", "country_of_origin"]
 
 
@@ -98,10 +95,11 @@ def flag_catalog(brands: DataFrame) -> DataFrame:
                         F.size(F.collect_set("country_of_origin").over(key)) > 1))
 
 
-def brand_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_catalog_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the catalog: fail on a missing brand or country, report repeated names, flag rows.
 
-    The catalog is a small dimension, so the checks run as two small aggregations.
+    Names listed more than once, with their rows, are written to ``repeated_names/`` under
+    ``output_dir`` (a new run folder by default).
     """
     brands = _brands(spark, data_dir)
     nulls = brands.agg(F.count_if(F.col("car_brand").isNull()).alias("b"),
@@ -111,12 +109,8 @@ def brand_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = flag_catalog(brands)
     repeated = (flagged.groupBy("brand_key").agg(F.count(F.lit(1)).alias("rows"))
                 .where(F.col("rows") > 1))
-    # Only a count and the first repeated name reach the driver log; the flags carry the rest.
-    summary = repeated.agg(F.count(F.lit(1)).alias("names"),
-                           F.min(F.struct("brand_key", "rows")).alias("first")).first()
-    if summary.names:
-        log.warning("%d brand names are listed more than once, first %r (%d rows)",
-                    summary.names, summary.first.brand_key, summary.first.rows)
+    out = output_dir or new_run_dir(spark, "brand_catalog_load")
+    repeated.write.mode("overwrite").parquet(f"{out}/repeated_names")
     return flagged.select(*CATALOG, "brand_key", "is_first", "conflicting")
 
 

@@ -14,8 +14,6 @@ from theftlens.plans.sql_parts import THEFTS_INT, lenient_int_sql
 from theftlens.session import new_run_dir
 from theftlens.sources.tables import REPORT_KEY, read_table
 
-log = logging.getLogger(__name__)
-
 VALUES = ["rank", "thefts"]
 CORRECTED = ["report_id", "state", "rank", "make_model", "model_year", "report_year", "thefts"]
 
@@ -178,15 +176,15 @@ def corrections_typed_load(spark: SparkSession, data_dir: str,
                            output_dir: str | None = None) -> DataFrame:
     """Load corrections into a typed table, reporting how many counts are unreadable.
 
-    Writes the typed table as Parquet under ``output_dir`` (a new run folder by default)
-    and returns it as written.
+    Writes ``corrections/`` (the typed table) and ``malformed_counts/`` under ``output_dir``
+    (a new run folder by default) and returns the typed table as written.
     """
     out = output_dir or new_run_dir(spark, "corrections_typed_load")
     typed = typed_corrections(_corrections(spark, data_dir))
     typed.write.mode("overwrite").parquet(f"{out}/corrections")
     table = spark.read.parquet(f"{out}/corrections")
-    malformed = table.where("thefts_malformed").count()
-    log.info("corrections: %d counts could not be read as integers", malformed)
+    table.agg(F.count_if("thefts_malformed").alias("malformed")).write.mode("overwrite").parquet(
+        f"{out}/malformed_counts")
     return table
 
 

@@ -59,8 +59,8 @@ TYPED = ["report_id", "state", "rank", "make_model", "model_year", "report_year"
 def report_typed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the reports into a typed table, reporting NULLs in required columns and repeated keys.
 
-    Writes ``reports/`` (the typed rows, every input row kept) and ``duplicate_keys/``
-    under ``output_dir`` and returns the typed rows as written.
+    Writes ``reports/`` (the typed rows, every input row kept), ``null_counts/`` and
+    ``duplicate_keys/`` under ``output_dir`` and returns the typed rows as written.
     """
     out = output_dir or new_run_dir(spark, "report_typed_load")
     raw = read_table(spark, data_dir, "theft_reports")
@@ -68,8 +68,7 @@ def report_typed_load(spark: SparkSession, data_dir: str, output_dir: str | None
                          for c in TYPED])
     typed.write.mode("overwrite").parquet(f"{out}/reports")
     table = spark.read.parquet(f"{out}/reports")
-    for column, nulls in null_counts(table, REQUIRED).items():
-        log.info("required column %s: %d NULLs", column, nulls)
+    null_counts(table, REQUIRED).write.mode("overwrite").parquet(f"{out}/null_counts")
     duplicate_keys(table, REPORT_KEY).write.mode("overwrite").parquet(f"{out}/duplicate_keys")
     return table
 

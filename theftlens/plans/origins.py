@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from theftlens.functions import first_token
 from theftlens.operators import origin
-from theftlens.operators.keywords import (
-    EXPRESSION_KEYWORDS,
-    catalog_keywords,
-    keyword_counts,
-    keyword_counts_by_join,
-    keyword_countries,
-    model_keyword_matches,
-)
+from theftlens.operators.keywords import keyword_counts, model_keyword_matches
 from theftlens.operators.rankings import by_total_then_key, ranked, top_k_per_group, totals
 from theftlens.plans.sql_parts import MODEL_ORIGIN_CTE, REPORTS_WITH_ORIGIN_CTE
 from theftlens.sources.tables import read_table
@@ -185,17 +178,9 @@ FROM models m LEFT JOIN fits f ON f.make_model = m.make_model AND f.rn = 1"""
 
 
 def country_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per catalog country: its keyword count and the report rows mentioning any keyword.
-
-    A catalog of up to a few hundred keywords becomes native predicates; a larger one is
-    matched through a substring join (same result, no keyword list on the driver).
-    """
+    """Per catalog country: its keyword count and the report rows mentioning any keyword."""
     reports = read_table(spark, data_dir, "theft_reports", ["make_model"])
-    brands = _brands(spark, data_dir)
-    keywords = catalog_keywords(brands, EXPRESSION_KEYWORDS)
-    if keywords is None:
-        return keyword_counts_by_join(reports, brands)
-    return keyword_counts(reports, keywords)
+    return keyword_counts(reports, _brands(spark, data_dir))
 
 
 COUNTRY_KEYWORD_COUNTS_SQL = """
@@ -235,16 +220,9 @@ def keyword_join_mismatch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = (read_table(spark, data_dir, "theft_reports", ["report_id", "make_model"])
             .where(F.col("make_model").isNotNull()))
     with_country = origin.with_origin(rows, brands, out="join_country")
-    keywords = catalog_keywords(brands, EXPRESSION_KEYWORDS)
-    if keywords is None:
-        matches = model_keyword_matches(rows, brands).withColumnRenamed(
-            "country_of_origin", "keyword_country")
-        return (with_country.join(matches, "make_model")
-                .select("report_id", "make_model", "join_country", "keyword_country")
-                .where(F.col("keyword_country") != F.col("join_country")))
-    return (with_country
-            .select("report_id", "make_model", "join_country",
-                    F.explode(keyword_countries("make_model", keywords)).alias("keyword_country"))
+    matches = model_keyword_matches(rows, brands).withColumnRenamed("country_of_origin", "keyword_country")
+    return (with_country.join(matches, "make_model")
+            .select("report_id", "make_model", "join_country", "keyword_country")
             .where(F.col("keyword_country") != F.col("join_country")))
 
 

@@ -239,8 +239,8 @@ WHERE contains(lower(make_model), lower('Grey Harrow')) OR contains(lower(make_m
 
 
 def report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per report_id; copies of a re-delivered row are combined map-side."""
-    return _reports(spark, data_dir).dropDuplicates(["report_id"])
+    """The reports without re-delivered rows; copies are identical and combine map-side."""
+    return _reports(spark, data_dir).distinct()
 
 
 REPORT_DEDUP_SQL = "SELECT DISTINCT * FROM theft_reports"
@@ -447,3 +447,23 @@ m AS (SELECT state, make_model, report_year, min(new_rank) AS rank FROM r
 SELECT a.state, a.make_model, a.report_year, a.rank, b.rank AS previous_rank,
        CAST(b.rank - a.rank AS INTEGER) AS movement
 FROM m a JOIN m b ON a.state = b.state AND a.make_model = b.make_model AND b.report_year = a.report_year - 1"""
+
+
+def report_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per jurisdiction and report year: days from the year's end to its first and last loaded row.
+
+    The year ends at midnight UTC in every session; a row loaded before has a negative lag.
+    """
+    loaded = (_reports(spark, data_dir, ["state", "report_year", "loaded_at"])
+              .groupBy("state", "report_year")
+              .agg(F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at")))
+    end = F.unix_date(F.make_date(F.col("report_year") + 1, F.lit(1), F.lit(1)))
+    return loaded.select("*", *[(F.unix_micros(f"{x}_loaded_at") / 86_400_000_000 - end).alias(f"{x}_lag_days")
+                                for x in ("first", "last")])
+
+
+REPORT_DELIVERY_LAG_SQL = """
+SELECT state, report_year, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       epoch_us(min(loaded_at)) / 86400000000 - epoch_us(make_timestamp(report_year + 1, 1, 1, 0, 0, 0)) / 86400000000 AS first_lag_days,
+       epoch_us(max(loaded_at)) / 86400000000 - epoch_us(make_timestamp(report_year + 1, 1, 1, 0, 0, 0)) / 86400000000 AS last_lag_days
+FROM theft_reports GROUP BY state, report_year"""

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def null_counts(df: DataFrame, required: Sequence[str]) -> dict[str, int]:
-    """Number of NULLs in each required column (one action)."""
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
-    return {c: int(row[c]) for c in required}
+def null_counts(df: DataFrame, required: Sequence[str]) -> DataFrame:
+    """``column_name`` and ``nulls`` for each required column, from one aggregation."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required])
+    return counts.unpivot([], list(required), "column_name", "nulls")
 
 
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
