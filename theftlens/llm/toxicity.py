@@ -1,9 +1,9 @@
 """Toxicity classifier: FTRL-proximal logistic regression over hashed word n-grams.
 
-A text's features are its distinct words, word stems, neighbouring word pairs and pairs with
-one word between, hashed into a fixed number of slots.  Every slot has its own learning
-rate, and an L1 penalty leaves few slots with a weight, so the model that is sent to the
-tasks stays small.
+A text's features are its distinct words, word stems of several lengths, neighbouring word
+pairs and pairs with one word between, hashed into a fixed number of slots.  Every slot has
+its own learning rate, and an L1 penalty leaves few slots with a weight, so the model that is
+sent to the tasks stays small.
 """
 
 from __future__ import annotations
@@ -19,29 +19,29 @@ from theftlens.llm.decontaminate import split_words
 
 BITS = 20
 MAX_ROWS = 16_000  # labelled rows that the model is fitted on, chosen by hash
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 5, 6, 7)  # words that share a root but not an ending share a stem
 
 
 def features(texts: pa.Array, bits: int = BITS) -> list[np.ndarray]:
     """The distinct feature slots of each text."""
     data, starts, ends, first = split_words(texts)
     word = words.hashes(data, starts, ends)
-    stem = words.hashes(data, starts, np.minimum(ends, starts + _STEM_BYTES))
+    stems = [words.hashes(data, starts, np.minimum(ends, starts + size)) for size in _STEM_BYTES]
     shift = np.uint64(64 - bits)
     word_slot = word >> shift
-    stem_slot = words.mix(stem + np.uint64(1)) >> shift
+    stem_slots = [words.mix(stem + np.uint64(1)) >> shift for stem in stems]
     pair_slot = words.mix(word[:-1] * np.uint64(3) + word[1:]) >> shift
     skip_slot = words.mix(word[:-2] * np.uint64(5) + word[2:]) >> shift
     out = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-        slots = np.concatenate([word_slot[a:b], stem_slot[a:b], pair_slot[a:max(a, b - 1)],
+        slots = np.concatenate([word_slot[a:b], *[x[a:b] for x in stem_slots], pair_slot[a:max(a, b - 1)],
                                 skip_slot[a:max(a, b - 2)]])
         out.append(np.unique(slots).astype(np.int32))
     return out
 
 
-def fit(rows: list[tuple[np.ndarray, float]], bits: int = BITS, *, alpha: float = 1.0,
-        beta: float = 1.0, l1: float = 3.0, l2: float = 0.1, passes: int = 8) -> np.ndarray:
+def fit(rows: list[tuple[np.ndarray, float]], bits: int = BITS, *, alpha: float = 3.0,
+        beta: float = 1.0, l1: float = 5.0, l2: float = 0.1, passes: int = 8) -> np.ndarray:
     """Weights of all slots, the last one for the constant, learned row by row."""
     size = 1 << bits
     z, n = np.zeros(size + 1), np.zeros(size + 1)
