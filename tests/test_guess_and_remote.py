@@ -53,6 +53,23 @@ def test_learned_held_out_accuracy(spark):
     assert joined.where((F.col("confidence") <= 0) | (F.col("confidence") > 1.0000001)).count() == 0
 
 
+def test_learned_confidence_is_held_out_accuracy(spark):
+    # made-up catalog and reports: a model's second word tells its country, or nothing does
+    countries = ["Xland", "Yland", "Zland"]
+    brands = _brands(spark, [(i, f"Brand{i}", countries[i % 3]) for i in range(60)])
+    signal = [(f"Brand{i} w{i % 3} m{m}", f"state{i % 3}") for i in range(60) for m in range(3)]
+    noise = [(f"Brand{i} same m{m}", "state") for i in range(60) for m in range(3)]
+    for rows, word, useful in ((signal, "w1", True), (noise, "same", False)):
+        reports = spark.createDataFrame([*rows, *rows[:50], (f"Nobrand {word} m1", "state1")],
+                                        "make_model string, state string")
+        known = reports.join(brands, F.split("make_model", " ")[0] == F.col("car_brand"))
+        accuracy, usual = guess.held_out_accuracy(known, countries)
+        got = guess.guess_origins(reports, brands, countries).collect()
+        assert [r.make_model for r in got] == [f"Nobrand {word} m1"]
+        assert (accuracy > usual) == useful
+        assert (got[0].guessed_country, got[0].confidence) == (("Yland", accuracy) if useful else (None, None))
+
+
 def test_guess_covers_every_unknown_model(spark, sf001):
     unknown = {r.make_model for r in origins.model_origin_enrichment(spark, sf001)
                .where("country_of_origin = 'Unknown'").collect()}

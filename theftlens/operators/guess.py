@@ -8,10 +8,11 @@ Evidence is tried in order, each step an equi-join against the (small) catalog:
 2. ``damaged_name``     - a catalog name with one ``?`` in place of a letter matches a
    first word of the same length that agrees everywhere else.
 3. ``learned``          - a multinomial naive Bayes model over the model words and the
-   jurisdictions of the rows, trained on every row whose origin is known.
+   jurisdictions, trained on every distinct model whose origin is known.
 
-The result carries the method and a confidence (1.0 for the rules, the posterior
-probability for the learned step).
+The result carries the method and a confidence: 1.0 for the rules, and for the learned step
+the share of models of held-out brands that it gets right.  Where that share does not beat
+naming the most common country, the learned step proposes no country.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 
 from theftlens.functions import first_token, model_key
 from theftlens.operators.origin import UNKNOWN, with_origin
+from theftlens.session import shared_dir
+
+_FOLDS = 5  # one of so many brands is held out to measure the learned step
 
 
 def rule_guesses(unknown_models: DataFrame, brands: DataFrame) -> DataFrame:
@@ -60,14 +64,18 @@ def rule_guesses(unknown_models: DataFrame, brands: DataFrame) -> DataFrame:
 
 
 def features(rows: DataFrame) -> DataFrame:
-    """``make_model, feature, n``: lower-cased model words after the brand, and the state."""
+    """``make_model, feature, n``: lower-cased model words after the brand, and the states.
+
+    A model counts once, however many rows list it.
+    """
     all_words = F.split(model_key("make_model"), " ")
     words = F.filter(all_words, lambda w, i: i > 0)
-    per_model = rows.groupBy("make_model", "state").agg(F.count(F.lit(1)).alias("n"))
-    word_rows = (per_model.groupBy("make_model").agg(F.sum("n").alias("n"))
-                 .select("make_model", F.explode(words).alias("w"), "n")
-                 .select("make_model", F.concat(F.lit("w:"), "w").alias("feature"), "n"))
-    state_rows = per_model.select("make_model", F.concat(F.lit("s:"), "state").alias("feature"), "n")
+    once = F.lit(1).cast("bigint").alias("n")
+    word_rows = (rows.select("make_model").distinct()
+                 .select("make_model", F.explode(words).alias("w"))
+                 .select("make_model", F.concat(F.lit("w:"), "w").alias("feature"), once))
+    state_rows = rows.select("make_model", "state").distinct().select(
+        "make_model", F.concat(F.lit("s:"), "state").alias("feature"), once)
     return word_rows.unionByName(state_rows).where(F.length("feature") > 2)
 
 
@@ -85,12 +93,12 @@ def naive_bayes(train: DataFrame, score: DataFrame, countries: list[str]) -> Dat
     per_class_feature = fx.groupBy("country_of_origin", "feature").agg(F.sum("n").alias("n_cf"))
     vocabulary = fx.select("feature").distinct().agg(F.count(F.lit(1)).alias("v"))
     per_class = (fx.groupBy("country_of_origin").agg(F.sum("n").alias("n_c"))
-                 .join(train.groupBy("country_of_origin").agg(F.count(F.lit(1)).alias("rows")),
+                 .join(model_class.groupBy("country_of_origin").agg(F.count(F.lit(1)).alias("models")),
                        "country_of_origin"))
-    stats = {r.country_of_origin: (r.n_c, r.rows) for r in per_class.collect()}
+    stats = {r.country_of_origin: (r.n_c, r.models) for r in per_class.collect()}
     v = vocabulary.first().v or 1
     classes = [c for c in countries if c in stats]
-    total_rows = sum(stats[c][1] for c in classes) or 1
+    total_models = sum(stats[c][1] for c in classes) or 1
     if not classes:
         return score.select("make_model").distinct().select(
             "make_model", F.lit(None).cast("string").alias("guessed_country"),
@@ -103,7 +111,7 @@ def naive_bayes(train: DataFrame, score: DataFrame, countries: list[str]) -> Dat
     totals = sfx.groupBy("make_model").agg(F.sum("n").alias("_t"))
     scored = totals.join(evidence, "make_model", "left")
     scores = [
-        (F.lit(math.log(stats[c][1] / total_rows)) - F.col("_t") * F.lit(math.log(stats[c][0] + v))
+        (F.lit(math.log(stats[c][1] / total_models)) - F.col("_t") * F.lit(math.log(stats[c][0] + v))
          + F.coalesce(F.col(f"`{c}`"), F.lit(0.0))).alias(f"_s{i}")
         for i, c in enumerate(classes)]
     scored = scored.select("make_model", *scores)
@@ -118,17 +126,43 @@ def naive_bayes(train: DataFrame, score: DataFrame, countries: list[str]) -> Dat
                          (F.lit(1.0) / norm).alias("confidence"))
 
 
+def held_out_accuracy(known: DataFrame, countries: list[str]) -> tuple[float, float]:
+    """Shares of held-out models that the learned step and the most common country get right.
+
+    A fifth of the brands, chosen by hash, is held out with all of its models.  Both shares
+    are 0 if no model is held out or none is left to learn from.
+    """
+    held = F.pmod(F.xxhash64(F.lower(first_token("make_model"))), F.lit(_FOLDS)) == 0
+    train, test = known.where(~held), known.where(held)
+    common = (train.select("make_model", "country_of_origin").distinct().groupBy("country_of_origin")
+              .count().orderBy(F.desc("count"), "country_of_origin").first())
+    if common is None:
+        return 0.0, 0.0
+    right = F.avg((F.col("guessed_country") == F.col("country_of_origin")).cast("double"))
+    usual = F.avg((F.col("country_of_origin") == common.country_of_origin).cast("double"))
+    found = (test.select("make_model", "country_of_origin").distinct()
+             .join(naive_bayes(train, test, countries), "make_model").agg(right, usual).first())
+    return found[0] or 0.0, found[1] or 0.0
+
+
 def guess_origins(reports: DataFrame, brands: DataFrame, countries: list[str]) -> DataFrame:
     """One row per model whose first-word origin is unknown, with a proposed country."""
     rows = with_origin(reports.where(F.col("make_model").isNotNull())
-                       .select("make_model", "state"), brands)
+                       .select("make_model", "state").distinct(), brands)
+    shared_dir(reports.sparkSession)
+    rows = rows.checkpoint()  # the reports are read once, the steps below use what is distinct
     known = rows.where(F.col("country_of_origin") != UNKNOWN)
     unknown_rows = rows.where(F.col("country_of_origin") == UNKNOWN)
     unknown_models = unknown_rows.select("make_model").distinct()
     rules = rule_guesses(unknown_models, brands).withColumn("confidence", F.lit(1.0))
     rest = unknown_rows.join(rules.select("make_model"), "make_model", "left_anti")
-    learned = (naive_bayes(known, rest, countries)
-               .withColumn("method", F.lit("learned")))
+    accuracy, usual = held_out_accuracy(known, countries)
+    if accuracy > usual:
+        learned = naive_bayes(known, rest, countries).withColumn("confidence", F.lit(accuracy))
+    else:
+        learned = rest.select("make_model", F.lit(None).cast("string").alias("guessed_country"),
+                              F.lit(None).cast("double").alias("confidence")).distinct()
+    learned = learned.withColumn("method", F.lit("learned"))
     return (rules.unionByName(learned)
             .join(unknown_models, "make_model", "right")
             .select("make_model", first_token("make_model").alias("brand_token"),
