@@ -2,9 +2,10 @@
 
 A document is the set of its word shingles.  Equal sets are taken together first.  Each tree
 of the forest sorts the signatures by another run of their values: documents with a long
-common prefix stand side by side in a region.  Regions with too many documents are split by
-a longer prefix.  Within a region, documents whose signatures agree well are linked, and the
-groups that arise are then checked on the full shingle sets.
+common prefix stand side by side in a region.  Regions with too many different documents
+are split by each of the other trees in turn, so documents that meet in several trees still
+meet.  Within a region, documents whose signatures agree well are linked, and the groups that
+arise are then checked on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -24,12 +25,14 @@ from theftlens.session import shared_dir
 SHINGLE = 5
 PERCENT = 80
 TREES = 24
-PREFIX = 4  # values of a tree's common prefix; a region that is too large takes twice as many
+PREFIX = 4  # values of a tree's common prefix
 VALUES = TREES * PREFIX
 # Share of equal signature values from which documents are compared in full: nearly five
 # standard errors below a similarity of 0.8.
 _AGREE = 0.6
-_REGION_ROWS = 4096
+_REGION_ROWS = 4096  # rows up to which all pairs of a region are compared
+_SPLIT_TREES = 3  # rows that share the prefixes of so many trees aren't split further
+_TASK_SETS = 1 << 18  # different documents of one region that a task takes
 _GROUP_SETS = 2000
 _ODD = np.random.default_rng(11).integers(0, 1 << 32, VALUES, dtype=np.uint32) | np.uint32(1)
 
@@ -62,14 +65,14 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
-    """``key``, set size, set digest, tree regions, longer prefixes and short signature of each row."""
+    """``key``, set size, set digest, tree regions and short signature of each row."""
     def scan(batches):
         for batch in words.slices(batches, most=1 << 20):
             sets = shingle_sets(batch.column("text"), width)
             sizes = np.array([len(s) for s in sets])
             full = np.flatnonzero(sizes)
             digest = np.zeros(len(sets), np.int64)
-            regions, deeper = np.zeros((len(sets), TREES), np.int64), np.zeros((len(sets), TREES), np.int64)
+            regions = np.zeros((len(sets), TREES), np.int64)
             short = np.zeros((len(sets), VALUES), np.uint8)
             if len(full):
                 some = [sets[i] for i in full]
@@ -80,34 +83,78 @@ def sketch(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
                 for k in range(PREFIX):
                     region = words.mix(region * np.uint64(3) + parts[:, :, k])
                 regions[full] = region.view(np.int64)
-                deeper[full] = np.roll(region, -1, axis=1).view(np.int64)
                 short[full] = (values >> np.uint32(24)) ^ (values & np.uint32(255))
-            lists = [pa.ListArray.from_arrays(np.arange(0, len(sets) * TREES + 1, TREES, dtype=np.int32),
-                                              pa.array(x.reshape(-1))) for x in (regions, deeper)]
+            lists = pa.ListArray.from_arrays(np.arange(0, len(sets) * TREES + 1, TREES, dtype=np.int32),
+                                             pa.array(regions.reshape(-1)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(sizes, pa.int64()), pa.array(digest, mask=sizes == 0), *lists,
+                [batch.column("key"), pa.array(sizes, pa.int64()), pa.array(digest, mask=sizes == 0), lists,
                  pa.array([x.tobytes() for x in short], pa.binary())],
-                ["key", "size", "digest", "regions", "deeper", "short"])
+                ["key", "size", "digest", "regions", "short"])
 
     return docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")).mapInArrow(
-        scan, "key bigint, size bigint, digest bigint, regions array<bigint>, deeper array<bigint>, short binary")
+        scan, "key bigint, size bigint, digest bigint, regions array<bigint>, short binary")
 
 
-def join_alike(count: int, alike: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
+def join_alike(count: int, alike: Callable[[int], np.ndarray],
+               group: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect the same items as all pairs would for which ``alike`` holds.
 
-    Items that are connected already are not compared again, so a group of copies takes one
-    pass, not one for each pair.
+    Items that are connected already are not compared again: those of the largest group get no
+    turn, so a group of copies takes one pass, not one for each pair.  ``group`` holds numbers
+    of groups known before and is brought up to date.
     """
-    group, links = np.arange(count), []
-    for i in range(count):
-        apart = group != group[i]
-        if not apart.any():
-            break
-        near = np.flatnonzero(apart & alike(i))
-        for other, j in zip(*np.unique(group[near], return_index=True)):
-            links.append((i, int(near[j])))
-            group[group == other] = group[i]
+    group = np.arange(count) if group is None else group
+    links, waiting, largest, i = [], np.ones(count, bool), -1, 0
+    while True:
+        waiting[i] = False
+        near = np.flatnonzero((group != group[i]) & alike(i))
+        if len(near):
+            others, first = np.unique(group[near], return_index=True)
+            links += [(i, int(j)) for j in near[first]]
+            joined = np.zeros(int(group.max()) + 1, bool)
+            joined[others] = True
+            group[joined[group]] = group[i]
+        if len(near) or largest < 0:
+            largest = int(np.bincount(group).argmax())
+        left = waiting & (group != largest)
+        i = int(left.argmax())
+        if not left[i]:
+            return links
+
+
+def join_region(short: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Links between the rows of a region that have ``least`` signature values in common.
+
+    Too many rows are split by each tree in turn, and the parts again, until they are small or
+    share the prefixes of ``_SPLIT_TREES`` trees; then all their pairs are compared.
+    """
+    trees = np.ascontiguousarray(short).view(np.uint32)  # the short values of a tree's prefix
+    group, links = np.arange(len(short)), []
+
+    def compare(rows: np.ndarray, first: int) -> None:
+        nonlocal group
+        numbers, own = np.unique(group[rows], return_inverse=True)
+        if len(numbers) == 1:
+            return
+        if len(rows) > _REGION_ROWS:
+            differ = (trees[rows] != trees[rows[0]]).any(axis=0)
+            if TREES - differ.sum() < _SPLIT_TREES:
+                for tree in np.flatnonzero(differ[first:]) + first:
+                    order = rows[np.argsort(trees[rows, tree], kind="stable")]
+                    value = trees[order, tree]
+                    bounds = np.concatenate([[0], np.flatnonzero(value[1:] != value[:-1]) + 1, [len(order)]])
+                    for k in np.flatnonzero(np.diff(bounds) > 1):
+                        compare(order[bounds[k]:bounds[k + 1]], tree + 1)
+                return
+        signs = short[rows]
+        found = join_alike(len(rows), lambda i: (signs == signs[i]).sum(axis=1) >= least, own)
+        if found:
+            links.extend((int(rows[i]), int(rows[j])) for i, j in found)
+            renamed = np.arange(len(group))
+            renamed[group[rows]] = numbers[own]
+            group = renamed[group]
+
+    compare(np.arange(len(short)), 0)
     return links
 
 
@@ -144,12 +191,11 @@ def _link_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         good = pairs[(short[pairs] == short[pairs + 1]).sum(axis=1) >= least]
         links = [np.column_stack([digest[good], digest[good + 1]])]
         for low, size in zip(bounds[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist()):
-            # A very long region is taken in overlapping stretches of its sorted order.
-            for at in range(low, low + max(1, size - _REGION_ROWS // 2), _REGION_ROWS // 2):
-                own = short[at:min(at + _REGION_ROWS, low + size)]
-                found = join_alike(len(own), lambda i: (own == own[i]).sum(axis=1) >= least)
-                if found:
-                    links.append(digest[at + np.array(found)])
+            own = short[low:low + size]
+            found = (join_region(own, least) if size > _REGION_ROWS else
+                     join_alike(size, lambda i: (own == own[i]).sum(axis=1) >= least))
+            if found:
+                links.append(digest[low + np.array(found)])
         links = np.concatenate(links)
         yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
@@ -190,6 +236,26 @@ def _link_sets(width: int, percent: int):
     return scan
 
 
+def _forest(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """``digest``, ``short`` and ``region`` of each set, once for every region in which it is compared.
+
+    A region with more different sets than a task takes is left out; its sets meet in the
+    regions that two such trees have in common.
+    """
+    forest = sets.select("digest", "short", F.explode("regions").alias("region"))
+    busy = (rows.filter("size > 0").select(F.explode("regions").alias("region"))
+            .groupBy("region").count().filter(F.col("count") > _TASK_SETS).select("region").checkpoint())
+    if busy.isEmpty():
+        return forest
+    # Copies of a text count once.
+    crowded = (forest.select("region").join(F.broadcast(busy), "region").groupBy("region").count()
+               .filter(F.col("count") > _TASK_SETS).select("region").checkpoint())
+    many = forest.join(F.broadcast(crowded), "region", "left_semi")
+    both = (many.join(many.select("digest", F.col("region").alias("other")), "digest").filter("region < other")
+            .select("digest", "short", F.xxhash64("region", "other").alias("region")))
+    return forest.join(F.broadcast(crowded), "region", "left_anti").select("digest", "short", "region").union(both)
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT, *,
                     key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every document.
@@ -203,17 +269,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCEN
     rows = sketch(docs, width, key, text).checkpoint()
     sets = (rows.filter("size > 0").groupBy("digest")
             .agg(F.min("key").alias("first"), F.any_value("regions").alias("regions"),
-                 F.any_value("deeper").alias("deeper"), F.any_value("short").alias("short")))
-    most = max(_REGION_ROWS, rows.count() // 10_000)
-    crowded = (rows.filter("size > 0").select(F.explode("regions").alias("region"))
-               .groupBy("region").count().filter(F.col("count") > most).select("region", F.lit(True).alias("crowded")))
-    forest = (sets.select("digest", "short", F.explode(F.arrays_zip("regions", "deeper")).alias("tree"))
-              .select("digest", "short", F.col("tree.regions").alias("region"), F.col("tree.deeper").alias("deeper"))
-              # At most 10,000 regions of each tree can be crowded.
-              .join(F.broadcast(crowded), "region", "left")
-              .withColumn("region", F.when(F.col("crowded"), F.xxhash64("region", "deeper"))
-                          .otherwise(F.col("region"))).drop("crowded"))
-    links = (forest.repartition("region").sortWithinPartitions("region", "deeper")
+                 F.any_value("short").alias("short")))
+    links = (_forest(rows, sets).repartition("region").sortWithinPartitions("region", "digest")
              .mapInArrow(_link_regions, "a bigint, b bigint"))
     groups = components(links)
     members = groups.union(groups.select("root", "root").distinct()).toDF("digest", "group")
