@@ -2,12 +2,15 @@
 
 E-mail addresses, IP addresses, phone and card numbers and names after a form of address are
 found by one regular expression.  Every distinct value gets one surrogate from a keyed hash,
-so mentions of the same person stay together across documents.  Surrogates that two values
-share, or that are themselves a value in the corpus, are made again.
+so mentions of the same person stay together across documents.  Every word of a name has its
+own surrogate, from which full names are put together.  Surrogates that two values share, or
+that are themselves a value in the corpus, are made again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -42,6 +45,9 @@ SYLLABLES = {
     "Greek": ("βα βε δα δο γα κα λα λε λι λο μα με μι να νε νο ρα ρι ρο σα σο τα τι βα βι", "να λα ρα", "νος λος ρος"),
 }
 
+# Attempts that keep a value's length; each later one adds a character, so that a free surrogate is found.
+_SAME_LENGTH = 5
+
 
 def personal_data(text: Column) -> Column:
     """All personal data of a text, in order; the search for e-mail addresses needs an ``@``."""
@@ -63,54 +69,84 @@ def _same_format(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), swap), "")
 
 
+def _seed(secret: str, attempt: Column, value: Column) -> Column:
+    return F.sha2(F.concat_ws("|", F.lit(secret), attempt, value).cast("binary"), 256)
+
+
 def surrogate(value: Column, secret: str, attempt: Column) -> Column:
-    """The surrogate of a value that the pattern found; ``attempt`` gives another one.
+    """The surrogate of an address or number; ``attempt`` gives another one.
 
-    An e-mail address keeps its last domain part, an IP address stays valid, a number keeps
-    its first digit and its grouping, and a person keeps the form of address.
+    An e-mail address keeps its last domain part, an IP address stays valid, and a number
+    keeps its first digit and its grouping.
     """
-    seed = F.sha2(F.concat_ws("|", F.lit(secret), attempt, value).cast("binary"), 256)
-    head = F.regexp_extract(value, r"^(.*)(\.[^.]+)$", 1)
+    seed = _seed(secret, attempt, value)
+    longer = F.greatest(attempt - (_SAME_LENGTH - 1), F.lit(0))
+    head = F.concat(F.repeat(F.lit("a"), longer), F.regexp_extract(value, r"^(.*)(\.[^.]+)$", 1))
     email = F.concat(_same_format(head, seed), F.regexp_extract(value, r"(\.[^.]+)$", 1))
     address = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)),
                                        lambda i: (F.pmod(F.xxhash64(seed, i), F.lit(254)) + 1).cast("string")), ".")
     lead = F.regexp_extract(value, r"^(\D*\d)", 1)
-    number = F.concat(lead, _same_format(F.substr(value, F.char_length(lead) + 1), seed))
-    title = F.regexp_extract(value, rf"^({_TITLE})", 1)
-    female = F.regexp_replace(title, r"\.", "").isin(FEMALE)
-    names = F.split(F.substr(value, F.char_length(title) + 2), " ")
-
-    def name(word: Column, i: Column) -> Column:
-        # The last name depends on itself alone, so that "Ms Ann Lee" and "Ms Lee" stay one person.
-        own = F.sha2(F.concat_ws("|", F.lit(secret), attempt, word).cast("binary"), 256)
-
-        def made(script: str) -> Column:
-            middle, women, men = (x.split() for x in SYLLABLES[script])
-            return F.initcap(F.concat(*[_draw(middle, own, F.lit(k)) for k in range(3)],
-                                      F.when(female, _draw(women, own)).otherwise(_draw(men, own))))
-        return (F.when(word.rlike(r"\p{IsCyrillic}"), made("Cyrillic"))
-                .when(word.rlike(r"\p{IsGreek}"), made("Greek")).otherwise(made("Latin")))
-
-    person = F.concat_ws(" ", title, F.array_join(F.transform(names, name), " "))
+    rest = F.concat(F.substr(value, F.char_length(lead) + 1), F.repeat(F.lit("0"), longer))
     return (F.when(value.contains("@"), email).when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), address)
-            .when(value.rlike(r"^[+(\d]"), number).otherwise(person))
+            .otherwise(F.concat(lead, _same_format(rest, seed))))
 
 
-def surrogate_table(values: DataFrame, secret: str) -> DataFrame:
-    """``value`` and ``surrogate`` for a table of distinct values; no surrogate occurs twice or is a value."""
-    shared_dir(values.sparkSession)
-    real = values.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
+def surrogate_names(word: Column, secret: str, attempt: Column) -> tuple[Column, Column]:
+    """A woman's and a man's surrogate for a word of a name; each ``attempt`` adds a syllable."""
+    seed = _seed(secret, attempt, word)
+
+    def made(script: str, gender: int) -> Column:
+        middle, *ends = (x.split() for x in SYLLABLES[script])
+        stem = F.array_join(F.transform(F.sequence(F.lit(1), attempt + 3), lambda k: _draw(middle, seed, k)), "")
+        # The end depends on the stem alone, so different stems give different names.
+        return F.initcap(F.concat(stem, _draw(ends[gender], stem)))
+
+    woman, man = (F.when(word.rlike(r"\p{IsCyrillic}"), made("Cyrillic", k))
+                  .when(word.rlike(r"\p{IsGreek}"), made("Greek", k)).otherwise(made("Latin", k)) for k in range(2))
+    return woman, man
+
+
+def _without_collisions(values: DataFrame, names: list[str],
+                        make: Callable[[Column, Column], tuple[Column, ...]]) -> DataFrame:
+    """``value`` and the surrogates ``names`` that ``make`` gives for it and an attempt.
+
+    No two values have the same first surrogate, and no surrogate is a value.
+    """
     table = values.select("value", F.lit(0).alias("attempt"))
     while True:
-        table = table.select("value", "attempt", surrogate(F.col("value"), secret, F.col("attempt")).alias("surrogate"))
-        same = W.partitionBy("surrogate").orderBy("attempt", "value")
-        table = (table.join(real, "surrogate", "left")
-                 .withColumn("again", F.coalesce("real", F.lit(False)) | (F.row_number().over(same) > 1)).checkpoint())
+        made = make(F.col("value"), F.col("attempt"))
+        table = table.select("value", "attempt", *[x.alias(n) for n, x in zip(names, made)])
+        for name in names:
+            table = table.join(values.select(F.col("value").alias(name), F.lit(True).alias(f"{name}_real")), name, "left")
+        real = F.coalesce(*[F.col(f"{name}_real") for name in names], F.lit(False))
+        same = W.partitionBy(names[0]).orderBy("attempt", "value")
+        table = table.withColumn("again", real | (F.row_number().over(same) > 1)).checkpoint()
         if table.filter("again").isEmpty():
-            return table.select("value", "surrogate")
+            return table.select("value", *names)
         table = table.select("value", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
 
 
+def surrogate_table(values: DataFrame, secret: str) -> DataFrame:
+    """``value`` and ``surrogate`` for a table of distinct values; no surrogate occurs twice or is a value.
+
+    A person keeps the form of address, and a word of a name has the same surrogate in all
+    names with it, so "Ms Ann Lee" and "Ms Lee" stay one person.
+    """
+    shared_dir(values.sparkSession)
+    person = ~F.col("value").contains("@") & ~F.col("value").rlike(r"^[+(\d]")
+    others = _without_collisions(values.filter(~person), ["surrogate"], lambda v, n: (surrogate(v, secret, n),))
+    parts = F.split("value", " ")
+    named = values.filter(person).select("value", F.posexplode(parts).alias("at", "word")).filter("at > 0")
+    words = _without_collisions(named.select(F.col("word").alias("value")).distinct(), ["woman", "man"],
+                                lambda v, n: surrogate_names(v, secret, n))
+    female = F.regexp_replace(parts[0], r"\.", "").isin(FEMALE)
+    new = F.transform("names", lambda x: F.when(female, x["woman"]).otherwise(x["man"]))
+    people = (named.join(words.withColumnRenamed("value", "word"), "word").groupBy("value")
+              .agg(F.sort_array(F.collect_list(F.struct("at", "woman", "man"))).alias("names"))
+              .select("value", F.concat_ws(" ", parts[0], F.array_join(new, " ")).alias("surrogate")))
+    return others.unionByName(people)
+
+
 def replace_personal_data(docs: DataFrame, secret: str, *, key: str = "doc_id", text: str = "text",
                           count: str = "n_replaced") -> DataFrame:
     """The documents with surrogates in place of personal data, and their number as ``count``.
