@@ -1,11 +1,11 @@
 """Document fingerprints whose difference shows how much two versions share.
 
-A text is the set of its paragraph digests (long paragraphs are cut after sentences).  An
-invertible Bloom lookup sketch of the set is a short row of cells; each digest is added to
-three of them.  Cells of two versions subtract, common digests cancel, and the differing
-ones are recovered by peeling cells that hold a single digest.  Large texts use several
-sketches, one for each value of the digests' low bits, and a sketch that can't be peeled is
-made again with three times the cells.
+A text is the set of its paragraph digests (long paragraphs are cut after sentences, and long
+sentences at places that their words decide).  An invertible Bloom lookup sketch of the set is
+a short row of cells; each digest is added to three of them.  Cells of two versions subtract,
+common digests cancel, and the differing ones are recovered by peeling cells that hold a single
+digest.  Large texts use several sketches, one for each value of the digests' low bits, and a
+sketch that can't be peeled is made again with three times the cells.
 """
 
 from __future__ import annotations
@@ -18,11 +18,26 @@ CELLS = 30
 _PART_DIGESTS = 8  # digests of one text that a sketch holds on average
 _GROUP_ROWS = 2000
 _ROUNDS = 12
+_LONG = 200  # characters of a sentence that is cut no further
+_MOST = 100  # characters of a piece of a longer one
+# Words end after any sign; a few letters and digits also end one, so that long codes have several.
+_WORD_END = r"(?<=[^A-Za-z0-9]|[qxzQXZT07])"
+
+
+def _pieces(sentence: Column) -> Column:
+    """A sentence cut after every word whose hash is a multiple of sixteen, or after ``_MOST`` characters.
+
+    The words decide, so an edit changes the pieces beside it and leaves the others.
+    """
+    marked = F.transform(F.split(sentence, _WORD_END, -1), lambda x: F.when(
+        F.pmod(F.xxhash64(x), F.lit(16)) == 0, F.concat(x, F.lit("\n"))).otherwise(x))
+    return F.regexp_extract_all(F.array_join(marked, ""), F.lit(r"[^\n]{1,%d}" % _MOST), F.lit(0))
 
 
 def digests(text: Column) -> Column:
-    """The distinct digests of a text's paragraphs and sentences."""
+    """The distinct digests of a text's paragraphs, sentences and pieces of long sentences."""
     parts = F.filter(F.split(text, r"\n|(?<=[.!?|;:])\s+", -1), lambda x: x != "")
+    parts = F.flatten(F.transform(parts, lambda x: F.when(F.char_length(x) > _LONG, _pieces(x)).otherwise(F.array(x))))
     return F.array_distinct(F.transform(parts, lambda x: F.xxhash64(x)))
 
 
