@@ -17,9 +17,14 @@ _LOG_REGISTERS = 10
 _BAND = 0.2
 
 
+def _bare(line: Column) -> Column:
+    """The line without surrounding white space of any kind."""
+    return F.btrim(line, F.lit(" \t\n\x0b\f\r"))
+
+
 def _line_hashes(text: Column, min_words: int) -> Column:
     """Hashes of the distinct lines with enough words, surrounding white space left out."""
-    lines = F.transform(F.split(text, "\n", -1), lambda x: F.trim(x))
+    lines = F.transform(F.split(text, "\n", -1), lambda x: _bare(x))
     long_enough = F.filter(lines, lambda x: x.rlike(r"^\S+(\s+\S+){%d}" % (min_words - 1)))
     return F.array_distinct(F.transform(long_enough, lambda x: F.xxhash64(x)))
 
@@ -60,7 +65,7 @@ def remove_spread_lines(docs: DataFrame, sites: int = SITES, min_words: int = MI
             .filter(F.col("_key") != F.col("first"))
             .groupBy("_key").agg(F.collect_set("line").alias("_drop")))
     lines = F.split(F.col(f"_row.{text}"), "\n", -1)
-    left = F.filter(lines, lambda x: ~F.array_contains("_drop", F.xxhash64(F.trim(x))))
+    left = F.filter(lines, lambda x: ~F.array_contains("_drop", F.xxhash64(_bare(x))))
     new_text = F.when(F.col("_drop").isNull(), F.col(f"_row.{text}")).otherwise(
         F.array_join(left, "\n"))
     out = [new_text.alias(c) if c == text else F.col(f"_row.`{c}`") for c in docs.columns]
