@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from theftlens.llm import (
     decontaminate,
+    embedding_links,
     fingerprints,
     language_model,
     line_spread,
@@ -86,6 +87,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to vectors of its label at a cosine of at least 0.93, and its group."""
+    found = embedding_links.embedding_links(spark.read.parquet(table_path(data_dir, "embeddings")), 0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def lines_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that stand on several sites, and how many went."""
     docs = table(spark, data_dir, "documents", "doc_id", "text", "source")
