@@ -40,7 +40,7 @@ def test_merge_with_and_without_broadcasting(spark, odd, mode, sql, on):
     with broadcasting(spark, on):
         merged = m.merge(base, fixes, REPORT_KEY, q.VALUES, mode)
         assert_same_bag(merged.withColumn("thefts", F.expr(
-            "try_cast(regexp_extract(thefts, '^\\\\s*([+-]?[0-9]+)(\\\\.[0-9]+)?\\\\s*$', 1) as int)")),
+            "try_cast(regexp_extract(thefts, '^\\\\s*([+-]?[0-9]+)(\\\\.[0-9]*)?\\\\s*$', 1) as int)")),
             sql, odd)
 
 

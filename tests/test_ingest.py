@@ -71,7 +71,7 @@ def _python_ingest(rows):
     """Plain-Python statement of the ingest rules, for comparison."""
     import csv
     import re
-    lenient = re.compile(r"^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$")
+    lenient = re.compile(r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$")
 
     def as_int(text):
         m = lenient.match(text)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # Lenient integer rule: surrounding white space, an optional sign, ASCII digits and an
-# optional '.' followed by digits; group 1 is the whole-number part.
-LENIENT_INT_PATTERN = r"^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$"
+# optional '.' with any number of digits after it; group 1 is the whole-number part.
+LENIENT_INT_PATTERN = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -26,7 +26,7 @@ def _col(c: str | Column) -> Column:
 
 
 def lenient_int(c: str | Column) -> Column:
-    """Read text as a 32-bit integer: ' 7 ' -> 7, '12.7' -> 12, '+15' -> 15.
+    """Read text as a 32-bit integer: ' 7 ' -> 7, '12.7' -> 12, '12.' -> 12, '+15' -> 15.
 
     Anything that does not fit the pattern, and whole parts beyond 32 bits, give NULL.
     """

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from theftlens.functions import null_safe_match
+from theftlens.functions import model_key, null_safe_match
 
 UPDATE = "update"
 UPSERT = "upsert"
@@ -148,3 +148,39 @@ def overtaken(corrections: DataFrame, keys: Sequence[str], id_col: str = "correc
     first = F.least(F.col("_same_bucket"), F.col("_later"))
     return (joined.select(per_row[id_col], per_row[time_col], first.alias("overtaken_by"))
             .where(F.col("overtaken_by") < F.col(id_col)))
+
+
+def unmatched(base: DataFrame, corrections: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Corrections whose key no base row has.
+
+    Base keys that have no correction are dropped before the rest is compared.
+    """
+    wanted = corrections.select(*keys)
+    found = base.select(*keys).join(wanted, null_safe_match(base, wanted, keys), "left_semi").distinct()
+    return corrections.join(found, null_safe_match(corrections, found, keys), "left_anti")
+
+
+def near_matches(base: DataFrame, corrections: DataFrame, keys: Sequence[str], texts: Sequence[str],
+                 id_col: str = "correction_id") -> DataFrame:
+    """Base keys that a correction without an exact match probably means.
+
+    The ``texts`` among the keys are compared by ``model_key`` (case, spacing, Unicode form), the
+    others exactly, NULL with NULL.  One row per correction and distinct exact key of the base:
+    ``id_col``, the base's keys and ``rows``, its number of base rows.  Each distinct text is
+    folded once, and only base rows with the folded key of some correction are counted.
+    """
+    others = [k for k in keys if k not in texts]
+    lost = unmatched(base, corrections, keys).select(
+        id_col, *[model_key(k).alias(f"_f_{k}") for k in texts], *[F.col(k).alias(f"_f_{k}") for k in others])
+    folded = base.select(*keys)
+    for k in texts:
+        names = base.select(F.col(k).alias("_name")).distinct().withColumn(f"_f_{k}", model_key("_name"))
+        wanted = lost.select(f"_f_{k}").distinct()
+        names = names.join(wanted, null_safe_match(names, wanted, [f"_f_{k}"]), "left_semi")
+        folded = folded.join(names, F.col(k).eqNullSafe(F.col("_name"))).drop("_name")
+    folded = folded.select("*", *[F.col(k).alias(f"_f_{k}") for k in others])
+    both = [f"_f_{k}" for k in keys]
+    wanted = lost.select(*both)
+    counted = (folded.join(wanted, null_safe_match(folded, wanted, both), "left_semi")
+               .groupBy(*keys, *both).agg(F.count(F.lit(1)).alias("rows")))
+    return lost.join(counted, null_safe_match(lost, counted, both)).select(id_col, *keys, "rows")

@@ -43,6 +43,26 @@ BRAND_ORIGIN_SEARCH_SQL = (
     "WHERE lower(car_brand) = lower('kestrel')")
 
 
+def search_all(catalog: DataFrame, column: str, names: DataFrame, name: str) -> DataFrame:
+    """Catalog rows whose ``column`` equals at least one ``name`` of a table, ignoring case.
+
+    The names are reduced to distinct ones first, so a name asked for very often costs no more.
+    """
+    wanted = names.select(fold(name).alias("_name")).distinct()
+    return catalog.join(wanted, fold(column) == F.col("_name"), "left_semi")
+
+
+def brand_list_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog rows of every brand that the catalog service was ever asked for."""
+    asked = read_table(spark, data_dir, "brand_lookups", ["brand_query"])
+    return search_all(_brands(spark, data_dir), "car_brand", asked, "brand_query")
+
+
+BRAND_LIST_SEARCH_SQL = """
+SELECT brand_id, car_brand, country_of_origin FROM car_brands
+WHERE lower(car_brand) IN (SELECT lower(brand_query) FROM brand_lookups)"""
+
+
 def country_brand_search(spark: SparkSession, data_dir: str, country: str = "arvenia") -> DataFrame:
     """The catalog brands of one country, ignoring case."""
     return search(_brands(spark, data_dir), "country_of_origin", country)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from theftlens.functions import lenient_int
 from theftlens.operators import merge as m
-from theftlens.plans.sql_parts import THEFTS_INT, lenient_int_sql
+from theftlens.plans.sql_parts import THEFTS_INT, folded_text_sql, lenient_int_sql
 from theftlens.session import new_run_dir
 from theftlens.sources.tables import REPORT_KEY, read_table
 
@@ -69,7 +69,7 @@ def corrections_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_upsert(_base(spark, data_dir), _corrections(spark, data_dir))
 
 
-def _latest_sql(report_filter: str = "TRUE", correction_filter: str = "TRUE") -> str:
+def latest_sql(report_filter: str = "TRUE", correction_filter: str = "TRUE") -> str:
     return f"""
 WITH c AS (
   SELECT state, make_model, model_year, report_year,
@@ -85,7 +85,7 @@ SELECT NULL, c.state, c.rank, c.make_model, c.model_year, c.report_year, {lenien
 FROM c WHERE NOT EXISTS (SELECT 1 FROM b WHERE {_MATCH})"""
 
 
-CORRECTIONS_LATEST_UPSERT_SQL = _latest_sql()
+CORRECTIONS_LATEST_UPSERT_SQL = latest_sql()
 
 DEFAULT_AS_OF = datetime(2015, 1, 1, tzinfo=timezone.utc)
 
@@ -100,7 +100,7 @@ def corrections_as_of(spark: SparkSession, data_dir: str,
     return latest_upsert(base, corrections)
 
 
-CORRECTIONS_AS_OF_SQL = _latest_sql(
+CORRECTIONS_AS_OF_SQL = latest_sql(
     "loaded_at <= TIMESTAMPTZ '2015-01-01 00:00:00+00'",
     "submitted_at <= TIMESTAMPTZ '2015-01-01 00:00:00+00'")
 
@@ -191,3 +191,31 @@ CORRECTIONS_TYPED_LOAD_SQL = f"""
 SELECT correction_id, state, rank, make_model, model_year, report_year, {THEFTS_INT} AS thefts,
        (thefts IS NOT NULL AND {THEFTS_INT} IS NULL) AS thefts_malformed, submitted_at
 FROM theft_corrections"""
+
+
+KEY_TEXTS = ["state", "make_model"]
+
+
+def near_matches(reports: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Corrections that match no report exactly, with the report keys that differ in spelling only."""
+    return m.near_matches(reports, corrections, REPORT_KEY, KEY_TEXTS).select(
+        "correction_id", F.col("state").alias("report_state"), F.col("make_model").alias("report_make_model"),
+        "model_year", "report_year", F.col("rows").alias("report_rows"))
+
+
+def correction_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections that miss a report only by case, spacing or Unicode form, and the keys they mean."""
+    return near_matches(_base(spark, data_dir), _corrections(spark, data_dir))
+
+
+CORRECTION_NEAR_MATCHES_SQL = f"""
+WITH lost AS (SELECT * FROM theft_corrections c
+              WHERE NOT EXISTS (SELECT 1 FROM theft_reports b WHERE {_MATCH})),
+keys AS (SELECT state, make_model, model_year, report_year, count(*) AS report_rows
+         FROM theft_reports GROUP BY ALL)
+SELECT c.correction_id, b.state AS report_state, b.make_model AS report_make_model, b.model_year, b.report_year,
+       b.report_rows
+FROM lost c JOIN keys b
+  ON {folded_text_sql('b.state')} IS NOT DISTINCT FROM {folded_text_sql('c.state')}
+ AND {folded_text_sql('b.make_model')} IS NOT DISTINCT FROM {folded_text_sql('c.make_model')}
+ AND b.model_year IS NOT DISTINCT FROM c.model_year AND b.report_year IS NOT DISTINCT FROM c.report_year"""

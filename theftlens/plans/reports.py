@@ -16,7 +16,7 @@ from theftlens.functions import (
     null_safe_match,
 )
 from theftlens.operators.rankings import by_total_then_key, top_k, top_k_per_group, totals
-from theftlens.plans.sql_parts import THEFTS_INT
+from theftlens.plans.sql_parts import THEFTS_INT, folded_text_sql
 from theftlens.sources.tables import REPORT_KEY, read_table
 
 
@@ -160,7 +160,7 @@ def normalized_model_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NORMALIZED_MODEL_TOTALS_SQL = f"""
-SELECT lower(regexp_replace(regexp_replace(nfc_normalize(make_model), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS model_key,
+SELECT {folded_text_sql('make_model')} AS model_key,
        count(DISTINCT make_model) AS variants, count(*) AS report_rows,
        CAST(sum({THEFTS_INT}) AS BIGINT) AS total_thefts
 FROM theft_reports WHERE make_model IS NOT NULL GROUP BY 1"""
@@ -191,7 +191,7 @@ def thefts_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 THEFTS_CAST_FAILURES_SQL = f"""
 SELECT report_id, thefts,
        CASE WHEN regexp_replace(thefts, '^\\s+|\\s+$', '', 'g') = '' THEN 'empty'
-            WHEN regexp_matches(thefts, '^\\s*([+-]?[0-9]+)(\\.[0-9]+)?\\s*$') THEN 'out_of_range'
+            WHEN regexp_matches(thefts, '^\\s*([+-]?[0-9]+)(\\.[0-9]*)?\\s*$') THEN 'out_of_range'
             ELSE 'not_a_number' END AS reason
 FROM theft_reports WHERE thefts IS NOT NULL AND {THEFTS_INT} IS NULL"""
 

@@ -3,10 +3,16 @@
 
 def lenient_int_sql(expr: str) -> str:
     """The lenient integer rule in SQL: trim, optional sign, digits, optional fraction."""
-    return (f"TRY_CAST(regexp_extract({expr}, '^\\s*([+-]?[0-9]+)(\\.[0-9]+)?\\s*$', 1)"
+    return (f"TRY_CAST(regexp_extract({expr}, '^\\s*([+-]?[0-9]+)(\\.[0-9]*)?\\s*$', 1)"
             " AS INTEGER)")
 
 
+def folded_text_sql(expr: str) -> str:
+    """A name in SQL without differences of case, spacing and Unicode form."""
+    trimmed = f"regexp_replace(nfc_normalize({expr}), '^\\s+|\\s+$', '', 'g')"
+    return f"lower(regexp_replace({trimmed}, '\\s+', ' ', 'g'))"
+
+
 THEFTS_INT = lenient_int_sql("thefts")
 
 # One row per distinct non-null make_model with its country of origin (first word,

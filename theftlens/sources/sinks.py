@@ -49,9 +49,11 @@ def write_split(df: DataFrame, path: str, key: str, header: bool = False,
 
     Folder names are escaped by Spark, so values with spaces, slashes or non-ASCII
     letters survive; a NULL value gets Spark's default partition folder.  Every field is
-    quoted and NULL is written as a marker that begins with a control character, so a one-column row never becomes a blank line.
+    quoted and NULL is written as a marker that begins with a control character, so a one-column
+    row never becomes a blank line.  Rows are brought together by key first, so a value gets one
+    file, or a few when it has very many rows.
     """
-    (_writer(df, header, mode).option("quoteAll", True).option("nullValue", NULL_MARKER)
+    (_writer(df.hint("rebalance", F.col(key)), header, mode).option("quoteAll", True).option("nullValue", NULL_MARKER)
      .partitionBy(key).csv(path))
 
 
@@ -66,6 +68,14 @@ def read_split(spark: SparkSession, path: str, key: str, row_schema: StructType,
             .select(*row_schema.fieldNames(), F.col(key)))
 
 
+def write_lists(df: DataFrame, path: str, key: str, order_by: Sequence[str]) -> None:
+    """Write one headed CSV file per ``key`` value, rows in order, replacing the lists of an earlier run.
+
+    The key stands in the folder name only.  Meant for lists that people read, so each must fit a file.
+    """
+    _writer(df.repartition(key).sortWithinPartitions(key, *order_by), True, "overwrite").partitionBy(key).csv(path)
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once as Parquet at ``path`` and return the stored table.
 
