@@ -17,6 +17,7 @@ from pyspark.sql import Window as W
 CELLS = 30
 _PART_DIGESTS = 8  # digests of one text that a sketch holds on average
 _GROUP_ROWS = 2000
+_SEGMENTS = 128
 _ROUNDS = 12
 _LONG = 200  # characters of a sentence that is cut no further
 _MOST = 100  # characters of a piece of a longer one
@@ -46,15 +47,10 @@ def _check(digest: Column) -> Column:
 
 
 def _placed(digest: Column, sign: Column, cells: int) -> Column:
-    """A digest with its check value and its three cells, one in each third."""
+    """A digest with its check value and its place in each third of the cells."""
     third, spread = cells // 3, F.xxhash64(digest, F.lit(cells))
-    at = [(F.pmod(F.shiftrightunsigned(spread, 20 * k), F.lit(third)) + k * third).cast("int") for k in range(3)]
-    return F.struct(digest.alias("d"), sign.alias("n"), _check(digest).alias("c"),
-                    *[x.alias(f"p{k}") for k, x in enumerate(at)])
-
-
-def _at(item: Column, cell: Column) -> Column:
-    return (item["p0"] == cell) | (item["p1"] == cell) | (item["p2"] == cell)
+    places = [F.pmod(F.shiftrightunsigned(spread, 20 * k), F.lit(third)).cast("int").alias(f"p{k}") for k in range(3)]
+    return F.struct(digest.alias("d"), sign.alias("n"), _check(digest).alias("c"), *places)
 
 
 def _add(cell: Column, item: Column, sign: int) -> Column:
@@ -62,30 +58,38 @@ def _add(cell: Column, item: Column, sign: int) -> Column:
                     cell["c"].bitwiseXOR(item["c"]).alias("c"))
 
 
+def _filled(third: Column, k: int, items: Column, sign: int) -> Column:
+    """The cells of a third with items added or taken away."""
+    return F.transform(third, lambda cell, i: F.aggregate(
+        F.filter(items, lambda x: x[f"p{k}"] == i), cell, lambda c, x: _add(c, x, sign)))
+
+
 def sketch(placed: Column, cells: int) -> Column:
-    """The cells that hold the digests: their number, and the XOR of digests and check values."""
+    """Three arrays of cells that hold the digests: their number, and the XOR of digests and check values."""
     zero = F.lit(0).cast("long")
-    empty = F.struct(F.lit(0).alias("n"), zero.alias("d"), zero.alias("c"))
-    return F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), lambda i: F.aggregate(
-        F.filter(placed, lambda x: _at(x, i)), empty, lambda cell, x: _add(cell, x, 1)))
+    empty = F.array_repeat(F.struct(F.lit(0).alias("n"), zero.alias("d"), zero.alias("c")), cells // 3)
+    return F.array(*[_filled(empty, k, placed, 1) for k in range(3)])
 
 
 def peel(difference: Column, cells: int) -> Column:
     """The digests in only one of two subtracted sketches; null if some can't be recovered."""
     start = F.struct(difference.alias("left"), F.array().cast("array<bigint>").alias("found"))
 
-    def step(state: Column, _: Column) -> Column:
-        single = F.filter(state["left"], lambda x: (F.abs(x["n"]) == 1) & (x["c"] == _check(x["d"])))
-        single = F.array_distinct(F.transform(single, lambda x: _placed(x["d"], x["n"], cells)))
-        # The one-element array names the list, so that it is made once and not for each cell.
-        return F.transform(F.array(single), lambda items: F.struct(
-            F.transform(state["left"], lambda cell, i: F.aggregate(
-                F.filter(items, lambda x: _at(x, i)), cell, lambda c, x: _add(c, x, -1))).alias("left"),
+    def without(state: Column, single: Column) -> Column:
+        items = F.array_distinct(F.transform(single, lambda x: _placed(x["d"], x["n"], cells)))
+        # A one-element array names a list, so that it is made once and not for each cell.
+        return F.transform(F.array(items), lambda items: F.struct(
+            F.array(*[_filled(state["left"][k], k, items, -1) for k in range(3)]).alias("left"),
             F.concat(state["found"], F.transform(items, lambda x: x["d"])).alias("found")))[0]
 
+    def step(state: Column, _: Column) -> Column:
+        single = F.filter(F.flatten(state["left"]), lambda x: (F.abs(x["n"]) == 1) & (x["c"] == _check(x["d"])))
+        return F.transform(F.array(single), lambda found: F.when(F.size(found) == 0, state).otherwise(
+            without(state, found)))[0]
+
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(_ROUNDS)), start, step,
-        lambda s: F.when(F.forall(s["left"], lambda x: (x["n"] == 0) & (x["d"] == 0)), s["found"]))
+        lambda s: F.when(F.forall(F.flatten(s["left"]), lambda x: (x["n"] == 0) & (x["d"] == 0)), s["found"]))
 
 
 def differing(own: Column, other: Column) -> Column:
@@ -102,7 +106,7 @@ def differing(own: Column, other: Column) -> Column:
 def fingerprint(own: Column) -> Column:
     """The sketch of all digests as text: the cells' counts and XOR values."""
     placed = F.transform(own, lambda x: _placed(x, F.lit(1), CELLS))
-    cells = F.transform(F.array(placed), lambda x: sketch(x, CELLS))[0]
+    cells = F.flatten(F.transform(F.array(placed), lambda x: sketch(x, CELLS))[0])
     return F.array_join(F.transform(cells, lambda x: F.concat_ws(".", x["n"], F.hex(x["d"]))), ",")
 
 
@@ -141,24 +145,46 @@ def likeness(df: DataFrame, rows: list[str], keep: list[str], own: str, others:
             .select("kept.*", *others))
 
 
-def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``text``, the text of the next row by key (after the last: the first), and ``part``.
+def _ranges(rows: DataFrame) -> Column:
+    """A number for each range of keys with about ``_GROUP_ROWS`` rows, growing with the key.
 
-    Rows are dealt into ranges of keys (``part``) of about 2,000 rows, evenly as far as keys
-    are; the first row of a range is also sent to the range before.  Null keys come first,
-    and rows with equal keys follow each other by the hash of their text.
+    Quantiles cut the keys into segments of equally many rows, and each segment is cut evenly, so
+    outlying keys and clusters of keys fill no range.
+    """
+    shares = [k / _SEGMENTS for k in range(_SEGMENTS + 1)]
+    borders, count = rows.agg(F.percentile_approx("key", shares, 20 * _SEGMENTS), F.count("*")).first()
+    if not borders:
+        return F.lit(0).cast("long")
+    inner = sorted(set(borders[1:-1]))
+    lows = F.lit([borders[0], *inner]).cast("array<bigint>")
+    highs = F.lit([*inner, borders[-1]]).cast("array<bigint>")
+    at = F.size(F.filter(F.lit(inner or [borders[0]]).cast("array<bigint>"), lambda b: b <= F.col("key")))
+    at = at if inner else F.lit(0)
+    parts = max(1, count // _SEGMENTS // _GROUP_ROWS)
+    low, high = F.get(lows, at), F.get(highs, at)
+    share = (F.col("key") - low).cast("double") / F.greatest(high - low, F.lit(1)).cast("double")
+    within = F.least(F.greatest(F.floor(share * parts), F.lit(0)), F.lit(parts - 1))
+    return F.coalesce(at.cast("long") * parts + within, F.lit(-1).cast("long"))
+
+
+def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
+    """``key``, ``text``, ``also``, ``next`` (text and ``also`` of the next row) and ``part``.
+
+    The next row is that with the next key; after the last comes the first.  Rows are dealt into
+    ranges of keys (``part``); the first row of a range is also sent to the range before.  Null
+    keys come first, and rows with equal keys follow each other by the hash of their text.
     """
-    rows = docs.select(F.col(key).cast("bigint").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    low, high, count = rows.agg(F.min("key"), F.max("key"), F.count("*")).first()
-    low, width = low or 0, max(1, ((high or 0) - (low or 0) + 1) * _GROUP_ROWS // max(count, 1))
-    rows = rows.withColumn("part", F.coalesce(F.floor((F.col("key") - low) / width), F.lit(-1)).cast("long"))
+    rows = docs.select(F.col(key).cast("bigint").alias("key"), F.coalesce(text, F.lit("")).alias("text"), *also)
+    rows = rows.withColumn("part", _ranges(docs.select(F.col(key).cast("bigint").alias("key"))))
     first = F.struct("key", F.xxhash64("text").alias("h"))
-    firsts = rows.groupBy("part").agg(F.min_by(F.struct("key", "text"), first).alias("first"))
+    firsts = rows.groupBy("part").agg(F.min_by(F.struct("key", "text", *also), first).alias("first"))
     # One row without a text for each range.
     ranges = rows.select("part").distinct().select(
         "part", F.coalesce(F.lag("part").over(W.orderBy("part")), F.max("part").over(W.partitionBy())).alias("before"))
     border = firsts.join(ranges, "part").select("first.*", F.col("before").alias("part"), F.lit(1).alias("border"))
     both = rows.withColumn("border", F.lit(0)).unionByName(border)
     following = W.partitionBy("part").orderBy("border", "key", F.xxhash64("text"))
-    return (both.select("*", F.lead("text").over(following).alias("next"), F.row_number().over(following).alias("row"))
-            .filter("border = 0").select("part", "row", F.col("key").alias(key), F.col("text").alias(text), "next"))
+    return (both.select("*", F.lead(F.struct("text", *also)).over(following).alias("next"),
+                        F.row_number().over(following).alias("row"))
+            .filter("border = 0")
+            .select("part", "row", F.col("key").alias(key), F.col("text").alias(text), *also, "next"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from theftlens.llm import (
     decontaminate,
     embedding_links,
-    fingerprints,
     language_model,
     line_spread,
     near_duplicates,
@@ -105,29 +104,6 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def version_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited version, and what they show to be shared.
-
-    The edited version ends with the beginning of the next document in place of its own last
-    quarter.
-    """
-    docs = fingerprints.with_next(table(spark, data_dir, "documents", "doc_id", "text"))
-    size = F.char_length("text")
-    quarter = F.floor(size / 4).cast("int")
-    edited = F.concat(F.left("text", size - quarter), F.left("next", quarter))
-    rows = docs.select("part", "row", "doc_id", size.cast("long").alias("n_chars"), "text", "next",
-                       edited.alias("edited"))
-    made = rows.select("part", "row", "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                       fingerprints.digests(F.col("text")).alias("own"),
-                       fingerprints.digests(F.col("edited")).alias("changed"),
-                       fingerprints.digests(F.col("next")).alias("following"))
-    named = made.select("*", fingerprints.fingerprint(F.col("own")).alias("fingerprint"),
-                        fingerprints.fingerprint(F.col("changed")).alias("edited_fingerprint"))
-    given = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint"]
-    return fingerprints.likeness(named, ["part", "row"], given, "own",
-                                 {"near_edited": "changed", "near_next": "following"})
-
-
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document, by a model that six sevenths of them train."""
     docs = table(spark, data_dir, "documents", "doc_id", "text").withColumn("held_out", fold("doc_id", 7) == 2)
