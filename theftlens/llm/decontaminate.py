@@ -151,12 +151,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, *
     Words are runs of ASCII letters and digits and of other characters outside ASCII, with
     A-Z in lower case.  A benchmark item with fewer than ``window`` words is searched as a
     whole; one without words is never found.  A null text has no words, and existing columns
-    with the added names are replaced.  The benchmark is searched in blocks of
+    with the added names are replaced.  Items without an id count as one with an empty id.  The benchmark is searched in blocks of
     ``block_bytes``, so the table sent to each task stays bounded however long it is.
     """
     names = [f.name for f in _ADDED]
     out = docs.drop(*names)
-    items = benchmark.select(F.col(item).cast("string").alias("id"),
+    items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("id"),
                              F.col(item_text).alias("text")).dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
@@ -174,7 +174,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, *
     return out
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents that hold no passage of a benchmark item."""
-    found = find_passages(docs, benchmark, window).filter(F.size("hits") == 0)
-    return found.select(*[f"`{c}`" for c in docs.columns])
+LEAST_WORDS = 5
+
+
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
+                        least_words: int = LEAST_WORDS) -> DataFrame:
+    """The documents that hold no passage of a benchmark item, with their own columns.
+
+    Passages of fewer than ``least_words`` words don't count, so that an item of one common word
+    doesn't remove every document that has it.
+    """
+    own = {c: f"_own_{c}" for c in docs.columns if c in [f.name for f in _ADDED]}
+    found = find_passages(docs.withColumnsRenamed(own), benchmark, window)
+    clean = ~F.exists("hits", lambda x: x["end"] - x["start"] >= least_words)
+    return found.filter(clean).select(*[F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns])

@@ -68,13 +68,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the credentials in every document."""
     found = secret_scan.find_secrets(table(spark, data_dir, "documents", "doc_id", "text"))
-    said = F.array_join(F.transform("secrets", lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def said(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
-                        F.sha2(said.cast("binary"), 256).alias("base_sha256"), said.alias("spans"))
+                        F.sha2(said(F.filter("secrets", lambda x: x["kind"].isin("assign", "access", "hex"))).cast("binary"),
+                               256).alias("base_sha256"), said(F.col("secrets")).alias("spans"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

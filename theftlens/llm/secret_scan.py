@@ -37,7 +37,13 @@ RULES = (
          "[A-Za-z0-9+/_.=-]", 6),
     Rule("access", "AKIA", "[A-Z0-9]", 16),
     Rule("hex", "", "[0-9a-f]", 24),
+    Rule("private_key", r"-----BEGIN\x20(RSA\x20|EC\x20|DSA\x20|OPENSSH\x20|ENCRYPTED\x20)?PRIVATE\x20KEY-----",
+         r"[A-Za-z0-9+/=\x0A\x0D\x20]", 32),
+    Rule("code_host", "(ghp|gho|ghu|ghs|ghr)_", "[A-Za-z0-9]", 36),
+    Rule("chat", "xox(a|b|p|r|s)-", "[A-Za-z0-9-]", 20),
+    Rule("web_token", "eyJ", "[A-Za-z0-9_.-]", 40),
 )
+_SURE = 4  # body bytes after a rule's head from which a text is searched for exact spans
 
 Build = Callable[["Graph", int], int]
 
@@ -222,7 +228,7 @@ class Scanner:
 
     def __init__(self, rules: tuple[Rule, ...]) -> None:
         self.rules = rules
-        self.any = compile_rules([_sequence([parse(r.head), *[parse(r.body)] * r.least])
+        self.any = compile_rules([_sequence([parse(r.head), *[parse(r.body)] * (min(r.least, _SURE) if r.head else r.least)])
                                   for r in rules], anywhere=True)
         self.heads = [compile_rules([parse(r.head)], anywhere=False) for r in rules]
         self.bodies = [_firsts(compile_rules([parse(r.body)], anywhere=False)) for r in rules]
@@ -230,7 +236,7 @@ class Scanner:
                        for head, body in zip(self.heads, self.bodies)]
 
     def hit(self, data: bytes) -> bool:
-        """Whether any rule matches anywhere, in one pass over the bytes."""
+        """Whether any rule may match somewhere, in one pass over the bytes."""
         moves, state = self.any.moves, self.any.start
         for c in data.translate(self.any.classes):
             state = moves[state + c]
@@ -296,8 +302,10 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, *, text: str
                 piece = raw[a:b]
                 found.append([])
                 if own.hit(piece):
+                    at, first = 0, 0  # a place in bytes, and the same in characters
                     for start, rule, end in sorted(own.spans(piece)):
-                        first = len(piece[:start].decode())
+                        first += len(piece[at:start].decode())
+                        at = start
                         found[-1].append({"kind": own.rules[rule].kind, "start": first,
                                           "end": first + end - start})
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, _FOUND)],

@@ -126,5 +126,6 @@ def score(docs: DataFrame, weights: np.ndarray, *, bits: int = BITS, text: str =
 
 def remove_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that the classifier, learned from ``labels``, scores below ``threshold``."""
-    scored = score(docs, train(docs, labels), name="_toxicity")
-    return scored.filter(F.col("_toxicity") < threshold).select(*[f"`{c}`" for c in docs.columns])
+    name = "_toxicity" + max(docs.columns, key=len)  # longer than any column's own name
+    scored = score(docs, train(docs, labels), name=name)
+    return scored.filter(F.col(f"`{name}`") < threshold).select(*[f"`{c}`" for c in docs.columns])
