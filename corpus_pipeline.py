@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from theftlens.llm import decontaminate, line_spread, near_duplicates, packing, subwords, toxicity
 from theftlens.session import new_run_dir
+from theftlens.sources.sinks import exists
 from theftlens.sources.tables import table_path
 
 
@@ -47,11 +48,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` table of ``sf_dir``.
+
+    Results go to ``folder``, a new run folder by default.  A run that was cut off goes on from its
+    last finished stage when it is started again with the same folder.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    folder = new_run_dir(spark, "corpus")
+    folder = folder or new_run_dir(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        if not exists(spark, f"{folder}/{name}/_SUCCESS"):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
