@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from theftlens.sources.sinks import has_rows
 from theftlens.sources.tables import SCHEMAS, bind
 
 BATCH = "batch_id"
@@ -61,20 +61,18 @@ def latest_per_key(log: DataFrame, keys: Sequence[str], columns: Sequence[str])
 
 def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The log at ``path``; empty with ``schema`` when no batch has been written yet."""
-    try:
+    if has_rows(spark, path):
         return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
+    return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
 
 
 UPTO = "upto"
 
 
 def _latest_snapshot(spark: SparkSession, output_dir: str) -> tuple[DataFrame | None, int]:
-    try:
-        snaps = spark.read.parquet(f"{output_dir}/snapshots")
-    except AnalysisException:
+    if not has_rows(spark, f"{output_dir}/snapshots"):
         return None, -1
+    snaps = spark.read.parquet(f"{output_dir}/snapshots")
     upto = snaps.agg(F.max(UPTO)).first()[0]
     if upto is None:
         return None, -1
