@@ -1,8 +1,8 @@
 """Bounded-memory summaries.
 
 ``heavy_hitters`` is a weighted Misra-Gries summary: each task folds its rows into at
-most ``k`` counters, the summaries are merged by key, and a final reduction keeps the
-``k`` largest.  Every estimate is a lower bound of the true weight, short by at most
+most ``k`` counters, the summaries are merged by key in parallel, and a final reduction
+keeps the ``k`` largest.  Every estimate is a lower bound of the true weight, short by at most
 ``W / (k + 1)``, where ``W`` is the total positive weight; memory per task is O(k)
 however many distinct items the data holds.
 """
@@ -48,9 +48,10 @@ def heavy_hitters(df: DataFrame, item: str, weight: str, k: int = 199) -> DataFr
         yield pd.concat([out, pd.DataFrame({"item": [None], "w": [total], "is_total": [True]})])
 
     partial = rows.mapInPandas(summarise, "item string, w bigint, is_total boolean")
-    # At most k counters per task plus one total row per task: a small frame, so the
-    # final reduction numbers it in a single window.
-    merged = partial.groupBy("is_total", "item").agg(F.sum("w").alias("w"))
+    # The tasks' counters are added up item by item, spread over tasks by item.  Only the k + 1
+    # largest matter; each of those tasks passes on no more, so none ever meets all counters.
+    merged = (partial.groupBy("is_total", "item").agg(F.sum("w").alias("w"))
+              .orderBy(F.desc("is_total"), F.desc("w"), "item").limit(k + 2))
     everything = Window.partitionBy()
     numbered = merged.withColumn(
         "_n", F.row_number().over(Window.partitionBy("is_total").orderBy(F.desc("w"), "item")))
