@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +71,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the credentials in every document."""
     found = secret_scan.find_secrets(table(spark, data_dir, "documents", "doc_id", "text"))
 
-    def said(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    def said(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -114,7 +116,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with surrogates in place of personal data, and how many there are."""
+    """Every document with surrogates in place of personal data, and how many there are.
+
+    The secret that the surrogates depend on is ``theftlens.surrogates.key``; without it each run
+    draws its own, and surrogates of different runs don't match.
+    """
     docs = table(spark, data_dir, "documents", "doc_id", "text")
-    secret = spark.conf.get("theftlens.surrogates.key", "surrogates")
+    secret = spark.conf.get("theftlens.surrogates.key", "") or secrets.token_hex(16)
     return surrogates.replace_personal_data(docs, secret).select("doc_id", "n_replaced", "text")
