@@ -123,3 +123,16 @@ def test_lines_wait_for_a_late_header(spark, tmp_path):
     assert typed == {("other_2021.csv", 2), ("late_2020.csv", 2)}
     reasons = {(r.file_name, r.line_no): r.reason for r in si.read_quarantine(spark, out).collect()}
     assert reasons == {("late_2020.csv", 4): "bad_number"}
+
+
+def test_files_without_a_header_end_in_quarantine(spark, tmp_path):
+    # made-up lines of a file whose first line never arrives
+    rows = [("lost_2020.csv", 2, "A,1,Kestrel Tern,2019,5"), ("lost_2020.csv", 3, "\r"), ("head_2020.csv", 1, "State")]
+    table = tmp_path / "data" / "report_csv_lines.parquet"
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").coalesce(1).write.parquet(str(table))
+    out = str(tmp_path / "out")
+    assert si.report_csv_stream_ingest(spark, str(tmp_path / "data"), out).count() == 0
+    for _ in range(2):
+        assert [(r.line_no, r.reason) for r in si.read_quarantine(spark, out).collect()] == [(2, "bad_header")]
+        assert si.read_pending(spark, out).isEmpty()
+        si.close_ingest(spark, out)

@@ -1,129 +1,93 @@
 """Raw report CSV lines ingested as they arrive.
 
-Copies of a (file_name, line_no) are dropped by Spark's streaming deduplication.  A
-small per-file state, kept by ``applyInPandasWithState``, holds the file's header once
-seen and the data lines that arrived before it; a line leaves the state as soon as its
-header is known.  Parsing then uses the same native expressions as the batch ingest, so
-both produce the same typed rows and quarantine.
+Copies of a (file_name, line_no) are dropped by Spark's streaming deduplication.  Each micro-batch
+joins its lines, and those that waited, with the headers stored so far; lines whose file has a
+header are parsed by the same expressions as in the batch ingest and logged once, with their
+outcome.  The others are stored as waiting, outside the stream's state, until the header comes or
+``close_ingest`` declares the input complete.  A micro-batch that is run again replaces its output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from theftlens.session import new_run_dir
-from theftlens.sources import report_csv
-from theftlens.streaming.common import BATCH, read_log, run_to_end, stream_table
-
-_OUT = "file_name string, line_no bigint, line string, header string, held boolean"
-_STATE = "header string, waiting_no array<bigint>, waiting_line array<string>"
-
-
-def _release(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    header, waiting_no, waiting_line = (None, [], [])
-    if state.exists:
-        header, waiting_no, waiting_line = state.get
-        waiting_no, waiting_line = list(waiting_no or []), list(waiting_line or [])
-    arrived_no, arrived_line = [], []
-    for batch in batches:
-        for no, line in zip(batch["line_no"], batch["line"]):
-            if int(no) == 1:
-                header = line
-            else:
-                arrived_no.append(int(no))
-                arrived_line.append(line)
-    waiting_no += arrived_no
-    waiting_line += arrived_line
-    if header is not None and waiting_no:
-        yield pd.DataFrame({"file_name": key[0], "line_no": waiting_no, "line": waiting_line,
-                            "header": header, "held": False})
-        waiting_no, waiting_line = [], []
-    elif arrived_no:
-        # Still no header: report the newly held lines so they are visible as pending.
-        yield pd.DataFrame({"file_name": key[0], "line_no": arrived_no, "line": arrived_line,
-                            "header": None, "held": True})
-    state.update((header, waiting_no, waiting_line))
+from theftlens.sources import report_csv, sinks
+from theftlens.streaming.common import BATCH, log_writer, read_log, run_to_end, stream_table
 
+_LINE = "file_name string, line_no bigint, line string"
+_CLASSIFIED = (f"{_LINE}, outcome string, state string, rank int, make_model string, model_year int, thefts int, "
+               "report_year int")
+CLOSING_BATCH = -1  # under which lines are logged that never got a header
 
-def start_ingest(lines: DataFrame, output_dir: str, trigger: dict | None = None):
-    """Start appending typed rows and quarantined lines of a raw-line stream."""
-    ready = (lines.dropDuplicates(["file_name", "line_no"])
-             .groupBy("file_name")
-             .applyInPandasWithState(_release, _OUT, _STATE, "append",
-                                     GroupStateTimeout.NoTimeout))
 
+def _waiting(output_dir: str, batch_id: int) -> str:
+    return f"{output_dir}/waiting/{BATCH}={batch_id}"
+
+
+def start_ingest(lines: DataFrame, output_dir: str, trigger: dict | None = None):
+    """Start logging typed rows and quarantined lines of a raw-line stream."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        classified = report_csv.classify_with_header(
-            batch.where(~F.col("held")).drop("held")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            held = batch.where(F.col("held")).select("file_name", "line_no", "line")
-            counts = classified.groupBy("file_name").agg(
-                F.count_if(F.col("outcome") == "accepted").alias("accepted_lines"),
-                F.count_if(F.col("outcome") == "blank").alias("blank_lines"),
-                *[F.count_if(F.col("outcome") == r).alias(r) for r in report_csv.REASONS])
-            for name, rows in (("reports", report_csv.typed_rows(classified)),
-                               ("quarantine", report_csv.quarantine(classified)),
-                               ("file_counts", counts), ("pending", held)):
-                (rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(BATCH).parquet(f"{output_dir}/{name}"))
-        finally:
-            classified.unpersist()
-            batch.unpersist()
-
-    return (ready.writeStream.outputMode("append")
+        spark = batch.sparkSession
+        # The batch is read several times, so it is stored first.
+        arrived = sinks.stage(batch, f"{output_dir}/_arrived")
+        log_writer(f"{output_dir}/headers")(report_csv.header_lines(arrived), batch_id)
+        headers = read_log(spark, f"{output_dir}/headers", "file_name string, header string")
+        data = arrived.where("line_no <> 1")
+        if sinks.has_rows(spark, _waiting(output_dir, batch_id - 1)):
+            data = data.unionByName(spark.read.parquet(_waiting(output_dir, batch_id - 1)))
+        known = data.join(headers.groupBy("file_name").agg(F.min("header").alias("header")), "file_name", "left")
+        log_writer(f"{output_dir}/lines", report_csv.classify_with_header)(known.where("header is not null"), batch_id)
+        (known.where("header is null").select("file_name", "line_no", "line")
+         .write.mode("overwrite").parquet(_waiting(output_dir, batch_id)))
+
+    return (lines.dropDuplicates(["file_name", "line_no"]).writeStream.outputMode("append")
             .option("checkpointLocation", f"{output_dir}/_checkpoint")
             .foreachBatch(write)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def close_ingest(spark: SparkSession, output_dir: str) -> None:
+    """Declare the input complete: lines of files without a header go to the quarantine.
+
+    Closing again changes nothing.
+    """
+    waiting = read_pending(spark, output_dir).withColumn("header", F.lit(None).cast("string"))
+    log_writer(f"{output_dir}/lines", report_csv.classify_with_header)(waiting, CLOSING_BATCH)
+
+
+def _classified(spark: SparkSession, output_dir: str) -> DataFrame:
+    return read_log(spark, f"{output_dir}/lines", _CLASSIFIED).drop(BATCH)
+
+
 def read_typed(spark: SparkSession, output_dir: str) -> DataFrame:
     """Typed report rows ingested so far."""
-    return read_log(spark, f"{output_dir}/reports",
-                    "file_name string, line_no bigint, state string, rank int, make_model string, "
-                    "model_year int, thefts int, report_year int").drop(BATCH)
+    return report_csv.typed_rows(_classified(spark, output_dir))
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """Quarantined lines so far, with their reason."""
-    return read_log(spark, f"{output_dir}/quarantine",
-                    "file_name string, line_no bigint, line string, reason string").drop(BATCH)
+    return report_csv.quarantine(_classified(spark, output_dir))
 
 
 def read_pending(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Lines still waiting for their file's header: held and not yet typed or quarantined."""
-    held = read_log(spark, f"{output_dir}/pending",
-                    "file_name string, line_no bigint, line string").drop(BATCH)
-    done = (read_typed(spark, output_dir).select("file_name", "line_no")
-            .unionByName(read_quarantine(spark, output_dir).select("file_name", "line_no")))
-    counts = read_file_counts(spark, output_dir)
-    blank = held.where(F.regexp_replace("line", "\r$", "") == "")
-    waiting = held.join(done, ["file_name", "line_no"], "left_anti")
-    released_files = counts.select("file_name")
-    # A released blank line leaves no row behind; drop held blanks of files with a header.
-    return waiting.join(blank.join(released_files, "file_name", "left_semi"),
-                        ["file_name", "line_no", "line"], "left_anti").dropDuplicates(
-        ["file_name", "line_no"])
+    """Lines still waiting for their file's header."""
+    held = read_log(spark, f"{output_dir}/waiting", _LINE).drop(BATCH).dropDuplicates(["file_name", "line_no"])
+    return held.join(_classified(spark, output_dir), ["file_name", "line_no"], "left_anti")
 
 
 def read_file_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per file, the accepted, blank and quarantined lines ingested so far."""
-    columns = ["accepted_lines", "blank_lines", *report_csv.REASONS]
-    log = read_log(spark, f"{output_dir}/file_counts",
-                   "file_name string, " + ", ".join(f"{c} bigint" for c in columns))
-    return log.groupBy("file_name").agg(*[F.sum(c).cast("bigint").alias(c) for c in columns])
+    outcomes = {"accepted_lines": "accepted", "blank_lines": "blank", **{r: r for r in report_csv.REASONS}}
+    return _classified(spark, output_dir).groupBy("file_name").agg(*[
+        F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in outcomes.items()])
 
 
 def report_csv_stream_ingest(spark: SparkSession, data_dir: str,
                              output_dir: str | None = None) -> DataFrame:
-    """Consume the raw line table as a stream; return the typed rows ingested."""
+    """Consume the raw line table as a stream, to its end; return the typed rows ingested."""
     out = output_dir or new_run_dir(spark, "report_csv_stream_ingest")
     run_to_end(start_ingest(stream_table(spark, data_dir, "report_csv_lines"), out))
+    close_ingest(spark, out)
     return read_typed(spark, out).select(*report_csv.TYPED_COLUMNS)
