@@ -1,24 +1,29 @@
 """Document fingerprints whose difference shows how much two versions share.
 
 A text is the set of its paragraph digests (long paragraphs are cut after sentences, and long
-sentences at places that their words decide).  An invertible Bloom lookup sketch of the set is
-a short row of cells; each digest is added to three of them.  Cells of two versions subtract,
-common digests cancel, and the differing ones are recovered by peeling cells that hold a single
-digest.  Large texts use several sketches, one for each value of the digests' low bits, and a
-sketch that can't be peeled is made again with three times the cells.
+sentences at places that their words decide).  Its fingerprint is an invertible Bloom lookup
+sketch of the set: each digest is added to one cell in each third of the cells, and a cell holds
+the number of its digests and the XOR of them and of their check values.  Sketches of two
+versions subtract, common digests cancel, and the differing ones are recovered by peeling cells
+that hold a single digest.  Pairs that can't be peeled to the end are sketched again, larger.
+Cells are rows, so a long text is nothing special; all cells of a text stay in one partition.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-CELLS = 30
-_PART_DIGESTS = 8  # digests of one text that a sketch holds on average
+from theftlens.session import shared_dir
+
+LEAST_CELLS = 16  # in a third of a sketch
+_ROUNDS = 4
+_LARGER = 8  # times the cells after a failure
 _GROUP_ROWS = 2000
 _SEGMENTS = 128
-_ROUNDS = 12
 _LONG = 200  # characters of a sentence that is cut no further
 _MOST = 100  # characters of a piece of a longer one
 # Words end after any sign; a few letters and digits also end one, so that long codes have several.
@@ -46,103 +51,114 @@ def _check(digest: Column) -> Column:
     return F.xxhash64(digest, F.lit("check"))
 
 
-def _placed(digest: Column, sign: Column, cells: int) -> Column:
-    """A digest with its check value and its place in each third of the cells."""
-    third, spread = cells // 3, F.xxhash64(digest, F.lit(cells))
-    places = [F.pmod(F.shiftrightunsigned(spread, 20 * k), F.lit(third)).cast("int").alias(f"p{k}") for k in range(3)]
-    return F.struct(digest.alias("d"), sign.alias("n"), _check(digest).alias("c"), *places)
+def _signed(digest: Column, sign: int) -> Column:
+    return F.struct(digest.alias("d"), F.lit(sign).cast("long").alias("n"))
 
 
-def _add(cell: Column, item: Column, sign: int) -> Column:
-    return F.struct((cell["n"] + item["n"] * sign).alias("n"), cell["d"].bitwiseXOR(item["d"]).alias("d"),
-                    cell["c"].bitwiseXOR(item["c"]).alias("c"))
+def _place(digest: Column, third: int, cells: Column) -> Column:
+    """A digest's cell in a third; halving a sketch keeps the place modulo the cells left."""
+    return F.pmod(F.xxhash64(digest, F.lit(third)), cells)
 
 
-def _filled(third: Column, k: int, items: Column, sign: int) -> Column:
-    """The cells of a third with items added or taken away."""
-    return F.transform(third, lambda cell, i: F.aggregate(
-        F.filter(items, lambda x: x[f"p{k}"] == i), cell, lambda c, x: _add(c, x, sign)))
+def _cells(count: Column) -> Column:
+    """Cells in each third for so many digests: a power of two, at least four thirds of them."""
+    return F.greatest(F.lit(LEAST_CELLS), F.pow(F.lit(2), F.ceil(F.log2(F.greatest(count, F.lit(1)) * 4 / 3)))).cast("long")
 
 
-def sketch(placed: Column, cells: int) -> Column:
-    """Three arrays of cells that hold the digests: their number, and the XOR of digests and check values."""
-    zero = F.lit(0).cast("long")
-    empty = F.array_repeat(F.struct(F.lit(0).alias("n"), zero.alias("d"), zero.alias("c")), cells // 3)
-    return F.array(*[_filled(empty, k, placed, 1) for k in range(3)])
+def _filled(items: DataFrame, keys: list[str]) -> DataFrame:
+    """The cells that the signed digests ``d``, ``n`` of each sketch fill; those that cancel out are left out."""
+    placed = items.filter("d is not null").select(*keys, "n", "d", _check(F.col("d")).alias("c"), F.explode(F.array(*[
+        F.struct(F.lit(k).alias("third"), _place(F.col("d"), k, F.col("cells")).alias("place")) for k in range(3)])).alias("at"))
+    return _summed(placed.select(*keys, "at.*", "n", "d", "c"), keys)
 
 
-def peel(difference: Column, cells: int) -> Column:
-    """The digests in only one of two subtracted sketches; null if some can't be recovered."""
-    start = F.struct(difference.alias("left"), F.array().cast("array<bigint>").alias("found"))
+def _summed(parts: DataFrame, keys: list[str]) -> DataFrame:
+    return (parts.groupBy(*keys, "third", "place")
+            .agg(F.sum("n").alias("n"), F.bit_xor("d").alias("d"), F.bit_xor("c").alias("c"))
+            .filter("n <> 0 or d <> 0 or c <> 0"))
 
-    def without(state: Column, single: Column) -> Column:
-        items = F.array_distinct(F.transform(single, lambda x: _placed(x["d"], x["n"], cells)))
-        # A one-element array names a list, so that it is made once and not for each cell.
-        return F.transform(F.array(items), lambda items: F.struct(
-            F.array(*[_filled(state["left"][k], k, items, -1) for k in range(3)]).alias("left"),
-            F.concat(state["found"], F.transform(items, lambda x: x["d"])).alias("found")))[0]
 
-    def step(state: Column, _: Column) -> Column:
-        single = F.filter(F.flatten(state["left"]), lambda x: (F.abs(x["n"]) == 1) & (x["c"] == _check(x["d"])))
-        return F.transform(F.array(single), lambda found: F.when(F.size(found) == 0, state).otherwise(
-            without(state, found)))[0]
+def _peeled(cells: DataFrame, keys: list[str], third: int) -> DataFrame:
+    """Take every digest that is alone in a cell of one third out of all its cells.
 
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(_ROUNDS)), start, step,
-        lambda s: F.when(F.forall(F.flatten(s["left"]), lambda x: (x["n"] == 0) & (x["d"] == 0)), s["found"]))
+    Within a third each digest has one cell, so none is taken twice.  A row with ``third`` 3
+    counts the digests taken.
+    """
+    zero = F.lit(0).cast("long")
+    single = (F.col("third") == third) & (F.abs("n") == 1) & (F.col("c") == _check(F.col("d")))
 
+    def part(third: Column, place: Column, n: Column, d: Column, c: Column) -> Column:
+        return F.struct(third.alias("third"), place.alias("place"), n.alias("n"), d.alias("d"), c.alias("c"))
 
-def differing(own: Column, other: Column) -> Column:
-    """The digests in one of two lists only, by sketches of growing size."""
-    def attempt(cells: int) -> Column:
-        placed = F.concat(F.transform(own, lambda x: _placed(x, F.lit(1), cells)),
-                          F.transform(other, lambda x: _placed(x, F.lit(-1), cells)))
-        return F.transform(F.array(placed), lambda x: peel(sketch(x, cells), cells))[0]
+    taken = [part(F.lit(k), _place(F.col("d"), k, F.col("cells")), -F.col("n"), F.col("d"), F.col("c"))
+             for k in range(3) if k != third]
+    taken.append(part(F.lit(3), zero, F.lit(1).cast("long"), zero, zero))
+    same = F.array(part(*[F.col(x) for x in ("third", "place", "n", "d", "c")]))
+    return _summed(cells.select(*keys, F.explode(F.when(single, F.array(*taken)).otherwise(same)).alias("x"))
+                   .select(*keys, "x.*"), keys)
 
-    return F.coalesce(attempt(CELLS), attempt(3 * CELLS), attempt(9 * CELLS),
-                      F.concat(F.array_except(own, other), F.array_except(other, own)))
 
+def fingerprints(df: DataFrame, rows: list[str], lists: dict[str, str]) -> DataFrame:
+    """``rows`` and the sketch of each list of digests as text, named by the keys of ``lists``.
 
-def fingerprint(own: Column) -> Column:
-    """The sketch of all digests as text: the cells' counts and XOR values."""
-    placed = F.transform(own, lambda x: _placed(x, F.lit(1), CELLS))
-    cells = F.flatten(F.transform(F.array(placed), lambda x: sketch(x, CELLS))[0])
-    return F.array_join(F.transform(cells, lambda x: F.concat_ws(".", x["n"], F.hex(x["d"]))), ",")
+    The text is the number of cells in a third, then every filled cell: third, place, number of
+    digests, and the XOR of digests and of check values in hexadecimal.
+    """
+    own = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.col(c).alias("list")) for name, c in lists.items()]))
+    keys = [*rows, "name", "cells"]
+    lists_only = df.select(*rows, *lists.values()).repartition(*rows)
+    named = lists_only.select(*rows, own.alias("x")).select(*rows, "x.*", _cells(F.size("x.list")).alias("cells"))
+    cells = _filled(named.select(*keys, F.lit(1).cast("long").alias("n"), F.explode("list").alias("d")), keys)
+    said = F.concat_ws(".", "third", "place", "n", F.hex("d"), F.hex("c"))
+    return cells.groupBy(*rows).agg(*[
+        F.concat_ws(" ", F.max(F.when(F.col("name") == name, F.col("cells"))).cast("string"), F.array_sort(
+            F.collect_list(F.when(F.col("name") == name, said)))).alias(name) for name in lists])
 
 
-def likeness(df: DataFrame, rows: list[str], keep: list[str], own: str, others: dict[str, str]) -> DataFrame:
-    """The columns ``keep`` and the shared part of all digests (0 to 1) of ``own`` and each other list.
+def _distances(pairs: DataFrame, rows: list[str]) -> DataFrame:
+    """``rows``, ``name`` and ``apart``, the number of digests in only one list of each pair.
 
-    ``others`` maps the name of a result to the list compared.  ``rows`` identify a row; if the
-    input is already dealt out by one of them, nothing is shuffled.
+    Pairs without a difference may be missing.
+    """
+    keys, larger, done = [*rows, "name", "cells"], 1, []
+    while True:
+        size = _cells(F.greatest(F.size("own"), F.size("other"))) * larger
+        signed = F.concat(F.transform("own", lambda x: _signed(x, 1)), F.transform("other", lambda x: _signed(x, -1)))
+        cells = _filled(pairs.select(*rows, "name", size.alias("cells"), F.explode(signed).alias("x"))
+                        .select(*keys, "x.*"), keys)
+        for turn in range(3 * _ROUNDS):
+            cells = _peeled(cells, keys, turn % 3)
+        found = (cells.groupBy(*rows, "name")
+                 .agg(F.sum(F.when(F.col("third") == 3, F.col("n")).otherwise(0)).alias("apart"),
+                      F.count_if(F.col("third") < 3).alias("left")).checkpoint())
+        done.append(found.filter("left = 0").drop("left"))
+        failed = found.filter("left > 0").select(*rows, "name")
+        if failed.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        pairs, larger = pairs.join(failed, [*rows, "name"], "left_semi"), larger * _LARGER
+
+
+def likeness(df: DataFrame, rows: list[str], own: str, others: dict[str, str]) -> DataFrame:
+    """``rows`` and the shared part of all digests (0 to 1) of ``own`` and each other list.
+
+    ``others`` maps the name of a result to the list compared.  ``rows`` identify a row.
+    The lists are dealt out by them once, so that no cell is shuffled.  The sketches have the size of the
+    larger fingerprint.  Lists without any digest are alike.
     """
-    pairs = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.col(c).alias("other"))
-                                for name, c in others.items()])).alias("pair")
-    sized = df.select(*rows, F.struct(*keep).alias("kept"), F.col(own).alias("own"), pairs).withColumn(
-        "total", F.size("own") + F.size("pair.other"))
-    many = F.greatest(F.lit(1), F.col("total") / (2 * _PART_DIGESTS))
-    sketches = F.pow(F.lit(2), F.ceil(F.log2(many))).cast("long")
-
-    def signed(digest: Column, sign: int) -> Column:
-        return F.struct(digest.alias("d"), F.lit(sign).alias("n"))
-
-    # A row without a digest stands for texts that have none, and carries what is kept.
-    items = F.concat(F.array(signed(F.lit(None).cast("bigint"), 0)), F.transform("own", lambda x: signed(x, 1)),
-                     F.transform("pair.other", lambda x: signed(x, -1)))
-    apart = (sized.select(*rows, "pair.name", "total", "kept", sketches.alias("sketches"), F.explode(items).alias("x"))
-             .withColumn("kept", F.when(F.col("x.n") == 0, F.col("kept")))
-             .groupBy(*rows, "name", F.pmod("x.d", "sketches").alias("sketch"))
-             .agg(F.collect_list(F.when(F.col("x.n") == 1, F.col("x.d"))).alias("own"),
-                  F.collect_list(F.when(F.col("x.n") == -1, F.col("x.d"))).alias("other"),
-                  F.any_value("kept", True).alias("kept"), F.any_value("total").alias("total"))
-             .select(*rows, "name", "kept", "total", F.size(differing(F.col("own"), F.col("other"))).alias("d"))
-             .groupBy(*rows, "name")
-             .agg(F.any_value("kept", True).alias("kept"), F.any_value("total").alias("total"), F.sum("d").alias("d")))
-    shared = F.when(F.col("total") + F.col("d") == 0, 1.0).otherwise(
-        (F.col("total") - F.col("d")) / (F.col("total") + F.col("d")))
-    return (apart.groupBy(*rows)
-            .agg(F.any_value("kept").alias("kept"), *[F.max(F.when(F.col("name") == n, shared)).alias(n) for n in others])
-            .select("kept.*", *others))
+    shared_dir(df.sparkSession)
+    lists = df.select(*rows, own, *others.values()).repartition(*rows)
+    pairs = lists.select(*rows, F.col(own).alias("own"), F.explode(F.array(*[
+        F.struct(F.lit(name).alias("name"), F.col(c).alias("other")) for name, c in others.items()])).alias("x")
+    ).select(*rows, "own", "x.*")
+    found = _distances(pairs, rows).groupBy(*rows).agg(*[
+        F.max(F.when(F.col("name") == name, F.col("apart"))).alias(name) for name in others])
+
+    def shared(name: str, other: str) -> Column:
+        total, apart = F.size(own) + F.size(other), F.coalesce(F.col(f"found.{name}"), F.lit(0))
+        return F.when(total == 0, 1.0).otherwise((total - apart) / (total + apart)).alias(name)
+
+    return (lists.join(found.alias("found"), rows, "left")
+            .select(*rows, *[shared(name, other) for name, other in others.items()]))
 
 
 def _ranges(rows: DataFrame) -> Column:
