@@ -22,6 +22,8 @@ from theftlens.session import shared_dir
 LEAST_CELLS = 16  # in a third of a sketch
 _ROUNDS = 4
 _LARGER = 8  # times the cells after a failure
+_TASK_DIGESTS = 100_000  # digests that a task sketches; each fills three cells
+_MOST_TASKS = 50_000  # from here on tasks grow, and spill
 _GROUP_ROWS = 2000
 _SEGMENTS = 128
 _LONG = 200  # characters of a sentence that is cut no further
@@ -98,6 +100,12 @@ def _peeled(cells: DataFrame, keys: list[str], third: int) -> DataFrame:
                    .select(*keys, "x.*"), keys)
 
 
+def _dealt(df: DataFrame, rows: list[str], lists: list[str]) -> DataFrame:
+    """The lists dealt out by row, into tasks whose cells fit into memory."""
+    count = df.agg(F.sum(sum((F.size(c) for c in lists), F.lit(0).cast("long")))).first()[0] or 0
+    return df.select(*rows, *dict.fromkeys(lists)).repartition(min(_MOST_TASKS, count // _TASK_DIGESTS + 1), *rows)
+
+
 def fingerprints(df: DataFrame, rows: list[str], lists: dict[str, str]) -> DataFrame:
     """``rows`` and the sketch of each list of digests as text, named by the keys of ``lists``.
 
@@ -106,8 +114,7 @@ def fingerprints(df: DataFrame, rows: list[str], lists: dict[str, str]) -> DataF
     """
     own = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.col(c).alias("list")) for name, c in lists.items()]))
     keys = [*rows, "name", "cells"]
-    lists_only = df.select(*rows, *lists.values()).repartition(*rows)
-    named = lists_only.select(*rows, own.alias("x")).select(*rows, "x.*", _cells(F.size("x.list")).alias("cells"))
+    named = _dealt(df, rows, [*lists.values()]).select(*rows, own.alias("x")).select(*rows, "x.*", _cells(F.size("x.list")).alias("cells"))
     cells = _filled(named.select(*keys, F.lit(1).cast("long").alias("n"), F.explode("list").alias("d")), keys)
     said = F.concat_ws(".", "third", "place", "n", F.hex("d"), F.hex("c"))
     return cells.groupBy(*rows).agg(*[
@@ -146,7 +153,7 @@ def likeness(df: DataFrame, rows: list[str], own: str, others: dict[str, str]) -
     larger fingerprint.  Lists without any digest are alike.
     """
     shared_dir(df.sparkSession)
-    lists = df.select(*rows, own, *others.values()).repartition(*rows)
+    lists = _dealt(df, rows, [x for other in others.values() for x in (own, other)])
     pairs = lists.select(*rows, F.col(own).alias("own"), F.explode(F.array(*[
         F.struct(F.lit(name).alias("name"), F.col(c).alias("other")) for name, c in others.items()])).alias("x")
     ).select(*rows, "own", "x.*")
