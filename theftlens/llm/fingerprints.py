@@ -190,24 +190,28 @@ def _ranges(rows: DataFrame) -> Column:
     return F.coalesce(at.cast("long") * parts + within, F.lit(-1).cast("long"))
 
 
-def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
-    """``key``, ``text``, ``also``, ``next`` (text and ``also`` of the next row) and ``part``.
+def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text", made: dict[str, Column] | None = None) -> DataFrame:
+    """``key``, ``text``, the columns ``made``, ``next`` (text and ``made`` of the next row) and ``part``.
+
+    ``made`` are expressions over the column ``text``, worked out once for each row after the
+    texts were shuffled.
 
     The next row is that with the next key; after the last comes the first.  Rows are dealt into
     ranges of keys (``part``); the first row of a range is also sent to the range before.  Null
     keys come first, and rows with equal keys follow each other by the hash of their text.
     """
-    rows = docs.select(F.col(key).cast("bigint").alias("key"), F.coalesce(text, F.lit("")).alias("text"), *also)
+    rows = docs.select(F.col(key).cast("bigint").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     rows = rows.withColumn("part", _ranges(docs.select(F.col(key).cast("bigint").alias("key"))))
     first = F.struct("key", F.xxhash64("text").alias("h"))
-    firsts = rows.groupBy("part").agg(F.min_by(F.struct("key", "text", *also), first).alias("first"))
+    firsts = rows.groupBy("part").agg(F.min_by(F.struct("key", "text"), first).alias("first"))
     # One row without a text for each range.
     ranges = rows.select("part").distinct().select(
         "part", F.coalesce(F.lag("part").over(W.orderBy("part")), F.max("part").over(W.partitionBy())).alias("before"))
     border = firsts.join(ranges, "part").select("first.*", F.col("before").alias("part"), F.lit(1).alias("border"))
-    both = rows.withColumn("border", F.lit(0)).unionByName(border)
+    made = made or {}
+    both = rows.withColumn("border", F.lit(0)).unionByName(border).repartition("part").withColumns(made)
     following = W.partitionBy("part").orderBy("border", "key", F.xxhash64("text"))
-    return (both.select("*", F.lead(F.struct("text", *also)).over(following).alias("next"),
+    return (both.select("*", F.lead(F.struct("text", *made)).over(following).alias("next"),
                         F.row_number().over(following).alias("row"))
             .filter("border = 0")
-            .select("part", "row", F.col("key").alias(key), F.col("text").alias(text), *also, "next"))
+            .select("part", "row", F.col("key").alias(key), F.col("text").alias(text), *made, "next"))
