@@ -1,8 +1,8 @@
 """Keyed merges of corrections into a fact table.
 
 Rows match when every key column is equal or NULL on both sides.  Spark chooses how to join
-from the sizes it knows in bytes: small corrections are broadcast and the facts stay where
-they are, large ones are joined by a shuffle on the key.
+from the sizes it knows in bytes: small corrections are broadcast, large ones are joined by a
+shuffle on the key.  Facts that can't have a correction stay where they are in both cases.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from theftlens.functions import model_key, null_safe_match
+from theftlens.operators.candidates import split
 
 UPDATE = "update"
 UPSERT = "upsert"
@@ -43,13 +44,14 @@ def merge(base: DataFrame, corrections: DataFrame, keys: Sequence[str],
     # Correction columns get names of their own, so base and corrections may share lineage.
     c = corrections.select(*[F.col(k).alias(f"_ck_{k}") for k in keys],
                            *[F.col(v).alias(f"_cv_{v}") for v in values])
-    joined = base.join(c, _match(keys), "left")
+    touched, others = split(base, corrections, keys)
+    joined = touched.join(c, _match(keys), "left")
     updated = joined.select(*[
         (F.coalesce(F.col(f"_cv_{n}"), F.col(n)).alias(n) if n in values else F.col(n))
-        for n in base.columns])
+        for n in base.columns]).unionByName(others)
     if mode == UPDATE:
         return updated
-    hit_keys = (base.select(*keys)
+    hit_keys = (touched.select(*keys)
                 .join(c.select(*[f"_ck_{k}" for k in keys]), _match(keys), "left_semi")
                 .distinct())
     unmatched = c.join(hit_keys, _match(keys), "left_anti")
@@ -87,7 +89,8 @@ def audit(base: DataFrame, corrections: DataFrame, keys: Sequence[str],
     c = corrections.select(id_col, *keys, *[F.col(v).alias(f"_c_{v}") for v in values])
     # Only facts whose key has a correction matter; drop the rest before they are combined.
     wanted = c.select(*keys)
-    relevant = base.join(wanted, null_safe_match(base, wanted, keys), "left_semi")
+    touched, _ = split(base, wanted, keys)
+    relevant = touched.join(wanted, null_safe_match(touched, wanted, keys), "left_semi")
     levels = relevant.groupBy(*keys, *values).agg(F.count(F.lit(1)).alias("_n"))
     joined = c.join(levels, null_safe_match(c, levels, keys), "left")
     same = F.lit(True)
@@ -156,7 +159,8 @@ def unmatched(base: DataFrame, corrections: DataFrame, keys: Sequence[str]) -> D
     Base keys that have no correction are dropped before the rest is compared.
     """
     wanted = corrections.select(*keys)
-    found = base.select(*keys).join(wanted, null_safe_match(base, wanted, keys), "left_semi").distinct()
+    touched, _ = split(base.select(*keys), wanted, keys)
+    found = touched.join(wanted, null_safe_match(touched, wanted, keys), "left_semi").distinct()
     return corrections.join(found, null_safe_match(corrections, found, keys), "left_anti")
 
 
@@ -181,6 +185,7 @@ def near_matches(base: DataFrame, corrections: DataFrame, keys: Sequence[str], t
     folded = folded.select("*", *[F.col(k).alias(f"_f_{k}") for k in others])
     both = [f"_f_{k}" for k in keys]
     wanted = lost.select(*both)
+    folded, _ = split(folded, wanted, both)
     counted = (folded.join(wanted, null_safe_match(folded, wanted, both), "left_semi")
                .groupBy(*keys, *both).agg(F.count(F.lit(1)).alias("rows")))
     return lost.join(counted, null_safe_match(lost, counted, both)).select(id_col, *keys, "rows")
