@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from theftlens.functions import lenient_int, null_safe_match
 from theftlens.operators import history
+from theftlens.operators.candidates import split
 from theftlens.plans.corrections import CORRECTED, VALUES
 from theftlens.plans.sql_parts import lenient_int_sql
 from theftlens.session import new_run_dir
@@ -79,12 +80,16 @@ ROW = ["report_id", *REPORT_KEY]
 
 def changes(versions: DataFrame, before: datetime, after: datetime) -> DataFrame:
     """The rows to insert, update and delete that turn the table at ``before`` into that at ``after``."""
-    def held(moment: datetime):
+    def holds(moment: datetime):
         ts = F.lit(moment).cast("timestamp")
-        holds = (F.col("valid_from") <= ts) & (F.col("valid_to").isNull() | (F.col("valid_to") > ts))
-        return F.max(F.when(holds, F.struct(*VALUES)))
+        return (F.col("valid_from") <= ts) & (F.col("valid_to").isNull() | (F.col("valid_to") > ts))
+
+    def held(moment: datetime):
+        return F.max(F.when(holds(moment), F.struct(*VALUES)))
 
-    both = versions.groupBy(*ROW).agg(held(before).alias("old"), held(after).alias("new"))
+    # A report whose version holds at both moments hasn't changed, and has no other version then.
+    same = F.col("report_id").isNotNull() & holds(before) & holds(after)
+    both = versions.filter(~same & (holds(before) | holds(after))).groupBy(*ROW).agg(held(before).alias("old"), held(after).alias("new"))
     change = (F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update"))
     values = F.coalesce("new", "old")
     return (both.filter(~F.col("old").eqNullSafe(F.col("new")))
@@ -93,8 +98,9 @@ def changes(versions: DataFrame, before: datetime, after: datetime) -> DataFrame
 
 def apply_changes(copy: DataFrame, found: DataFrame) -> DataFrame:
     """``copy`` with the changes applied; applying them again changes nothing."""
-    kept = copy.join(found, null_safe_match(copy, found, ROW), "left_anti")
-    return kept.unionByName(found.filter("change <> 'delete'").select(*copy.columns))
+    touched, others = split(copy, found, ROW)
+    kept = touched.join(found, null_safe_match(touched, found, ROW), "left_anti")
+    return others.unionByName(kept).unionByName(found.filter("change <> 'delete'").select(*copy.columns))
 
 
 def corrected_copy_sync_job(spark: SparkSession, data_dir: str, output_dir: str | None = None,
