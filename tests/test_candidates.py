@@ -43,3 +43,27 @@ def test_merge_moves_only_facts_that_may_be_corrected(spark, mode):
         changed = {tuple(r) for r in fixed.filter("v > 0").collect()}
         assert changed == {(5, "5", 1, 9)} | ({(None, "x", None, 8)} if mode == merge.UPSERT else set())
         assert fixed.count() == 1000 + (mode == merge.UPSERT)
+
+
+def test_history_moves_only_facts_that_may_be_corrected_or_come_again(spark):
+    t = [datetime(2020, 1, d) for d in range(1, 5)]
+    facts = spark.createDataFrame([(1, "x", 1, t[0]), (2, "y", 1, t[1]), (2, "y", 1, t[1]), (3, "z", 1, t[2])],
+                                  "report_id long, a string, v int, loaded_at timestamp")
+    fixes = spark.createDataFrame([(1, "x", 2, t[3])], "correction_id long, a string, v int, submitted_at timestamp")
+    with broadcasting(spark, False):
+        found = history.versions(facts, fixes, ["a"], ["v"])
+        assert plan(found).count("LeftAnti, BuildRight") >= 2
+        assert sorted((r.report_id, r.v, r.valid_from, r.valid_to) for r in found.collect() if r.report_id > 1) == [
+            (2, 1, t[1], None), (3, 1, t[2], None)]
+        assert {(r.v, r.valid_from, r.valid_to) for r in found.filter("report_id = 1").collect()} == {
+            (1, t[0], t[3]), (2, t[3], None)}
+
+
+def test_copy_keeps_untouched_rows_in_place(spark):
+    row = "change string, report_id long, state string, rank int, make_model string, model_year int, report_year int, thefts int"
+    found = spark.createDataFrame([("update", 1, "s", 1, "m", 1, 1, 7), ("delete", 2, "s", 1, "m", 1, 1, 5)], row)
+    copy = spark.createDataFrame([("", i, "s", 1, "m", 1, 1, 5) for i in range(4)], row).drop("change")
+    with broadcasting(spark, False):
+        new = copies.apply_changes(copy, found)
+        assert "LeftAnti, BuildRight" in plan(new)
+        assert sorted((r.report_id, r.thefts) for r in new.collect()) == [(0, 5), (1, 7), (3, 5)]

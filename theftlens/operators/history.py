@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from theftlens.functions import null_safe_match
+from theftlens.operators.candidates import split
 
 Read = Callable[[Column], Column]
 
@@ -73,13 +74,20 @@ def versions(facts: DataFrame, corrections: DataFrame, keys: Sequence[str], valu
         *[f"_k_{k}" for k in keys],
         F.inline(F.when(F.col("since") == F.col("_first"), F.array(unchanged, state)).otherwise(F.array(state))))
     current = match & (F.col("until").isNull() | (F.col("until") > F.col(loaded)))
-    changed = facts.join(timeline, current, "left").select(
+    touched, others = split(facts, corrections, keys)
+    changed = touched.join(timeline, current, "left").select(
         id_col, *keys, *[shown[v](F.coalesce(f"_v_{v}", v)).alias(v) for v in values],
         F.greatest("since", loaded).alias("valid_from"))
-    kept = spans(changed, [id_col], values, "valid_from", "valid_to")
-
-    touched = corrections.select(*keys).distinct()
-    arrivals = (facts.join(touched, null_safe_match(facts, touched, keys), "left_semi")
+    # A fact without corrections has one version, and only those that come more than once are compared.
+    repeated = others.groupBy(id_col).count().filter("count > 1")
+    copies, single = split(others.select(id_col, *keys, *[shown[v](F.col(v)).alias(v) for v in values],
+                                         F.col(loaded).alias("valid_from")), repeated, [id_col])
+    kept = (spans(changed, [id_col], values, "valid_from", "valid_to")
+            .unionByName(spans(copies, [id_col], values, "valid_from", "valid_to"))
+            .unionByName(single.withColumn("valid_to", F.lit(None).cast("timestamp"))))
+
+    corrected = corrections.select(*keys).distinct()
+    arrivals = (touched.join(corrected, null_safe_match(touched, corrected, keys), "left_semi")
                 .groupBy(*keys).agg(F.min(loaded).alias("_loaded")))
     inserted = states.join(arrivals, match, "left").filter("_loaded is null or since < _loaded").select(
         *[F.col(f"_k_{k}").alias(k) for k in keys], *[shown[v](F.col(f"_v_{v}")).alias(v) for v in values],
