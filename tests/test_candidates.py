@@ -67,3 +67,11 @@ def test_copy_keeps_untouched_rows_in_place(spark):
         new = copies.apply_changes(copy, found)
         assert "LeftAnti, BuildRight" in plan(new)
         assert sorted((r.report_id, r.thefts) for r in new.collect()) == [(0, 5), (1, 7), (3, 5)]
+
+
+def test_profile_repeats_no_rows(spark):
+    df = spark.createDataFrame([("é", 1), ("ab", None), ("ab", 1), (None, 2)], "`a.b` string, n int")
+    found = reports.profile(df)
+    assert "Expand" not in plan(found)
+    assert [tuple(r) for r in found.sort("column_name").collect()] == [("a.b", 3, 1, 2, 1, 2), ("n", 3, 1, 2, None, None)]
+    assert [tuple(r)[1:4] for r in reports.profile(df.limit(0)).collect()] == [(0, 0, 0)] * 2
