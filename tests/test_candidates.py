@@ -75,3 +75,14 @@ def test_profile_repeats_no_rows(spark):
     assert "Expand" not in plan(found)
     assert [tuple(r) for r in found.sort("column_name").collect()] == [("a.b", 3, 1, 2, 1, 2), ("n", 3, 1, 2, None, None)]
     assert [tuple(r)[1:4] for r in reports.profile(df.limit(0)).collect()] == [(0, 0, 0)] * 2
+
+
+def test_dedup_compares_only_ids_that_come_again(spark, tmp_path):
+    rows = spark.range(50).select(
+        F.when(F.col("id") < 40, F.col("id")).otherwise(F.col("id") - 10).alias("report_id"), F.lit("s").alias("state"),
+        F.lit(1).alias("rank"), F.lit("m").alias("make_model"), F.lit(1).alias("model_year"), F.lit("1").alias("thefts"),
+        F.lit(1).alias("report_year"), F.lit("f").alias("source_file"), F.lit(datetime(2020, 1, 1)).alias("loaded_at"))
+    rows.write.parquet(f"{tmp_path}/theft_reports.parquet")
+    found = reports.report_dedup(spark, str(tmp_path))
+    assert "LeftAnti, BuildRight" in plan(found)
+    assert sorted(r.report_id for r in found.collect()) == list(range(40))
