@@ -86,3 +86,14 @@ def test_dedup_compares_only_ids_that_come_again(spark, tmp_path):
     found = reports.report_dedup(spark, str(tmp_path))
     assert "LeftAnti, BuildRight" in plan(found)
     assert sorted(r.report_id for r in found.collect()) == list(range(40))
+
+
+@pytest.mark.parametrize("size", [1, 7, 100])
+def test_only_the_ends_of_pages_are_grouped(spark, size):
+    rows = [("s" if i % 3 else "t", 2000 + i % 2, i * 40_000) for i in range(50)]
+    listing = spark.createDataFrame(rows + rows[:5], "state string, report_year int, report_id long")
+    found = pages.page_index(listing, size)
+    want = sorted(rows)
+    want = [want[k:k + size] for k in range(0, len(want), size)]
+    assert [(r.page, tuple(r)[1:4], tuple(r)[4:7], r.page_rows) for r in found.sort("page").collect()] == [
+        (k, p[0], p[-1], len(p)) for k, p in enumerate(want)]

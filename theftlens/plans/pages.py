@@ -8,39 +8,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from theftlens.session import new_run_dir
+from theftlens.sources.sinks import stage
 from theftlens.sources.tables import read_table
 
 ORDER = ["state", "report_year", "report_id"]
 PAGE_ROWS = 100
-_BUCKET = 100_000  # report ids that are numbered together
 
 
 def _places(reports: DataFrame) -> DataFrame:
-    """``ORDER`` and ``place`` (from 0) of every row of the listing.
+    """``ORDER``, ``place`` (from 0) of every row of the listing, and ``total``, its length.
 
-    Rows are numbered within small ranges of ids; what stands before a range is added up from the
-    ranges' counts, so no task sorts a large jurisdiction or the whole listing.
+    The listing is sorted by ranges and stored once, so no task sorts a large jurisdiction or the
+    whole listing.  What stands before a range is added up from the ranges' counts.
     """
-    rows = reports.select(*ORDER).distinct().withColumn("bucket", F.floor(F.col("report_id") / _BUCKET))
-    group, own = ["state", "report_year"], ["state", "report_year", "bucket"]
-    counts = rows.groupBy(*own).agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = counts.withColumn("inside", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
-    # One row for each list, so this window stays small.
-    earlier = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
-    lists = counts.groupBy(*group).agg(F.sum("n").alias("n")).withColumn(
-        "outside", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
-    number = F.row_number().over(Window.partitionBy(*own).orderBy("report_id"))
-    return (rows.withColumn("number", number).join(ranges, own).join(lists, group)
-            .select(*ORDER, (F.col("outside") + F.col("inside") + F.col("number") - 1).alias("place")))
+    spark = reports.sparkSession
+    listing = (reports.select(*ORDER).repartitionByRange(*ORDER).distinct().sortWithinPartitions(*ORDER)
+               .withColumn("at", F.monotonically_increasing_id()))
+    # The upper bits of that number count the ranges, the lower 33 the rows of one.
+    rows = stage(listing, new_run_dir(spark, "report_page_index")).withColumn("range", F.shiftright("at", 33))
+    # One row for each range, so these windows stay small.
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranges = rows.groupBy("range").agg(F.count(F.lit(1)).alias("n")).select(
+        "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("outside"), F.sum("n").over(whole).alias("total"))
+    return rows.join(F.broadcast(ranges), "range").select(
+        *ORDER, (F.col("outside") + F.col("at").bitwiseAND((1 << 33) - 1)).alias("place"), "total")
 
 
 def page_index(reports: DataFrame, size: int = PAGE_ROWS) -> DataFrame:
     """Each page's number (from 0), first and last row, and number of rows."""
     if size < 1:
         raise ValueError("a page holds one row at least")
-    pages = _places(reports).groupBy(F.floor(F.col("place") / size).cast("bigint").alias("page")).agg(
-        F.min(F.struct(*ORDER)).alias("first"), F.max(F.struct(*ORDER)).alias("last"), F.count(F.lit(1)).alias("page_rows"))
+    # Only a page's first and last row go on.
+    ends = _places(reports).filter((F.col("place") % size == 0) | ((F.col("place") + 1) % size == 0)
+                                   | (F.col("place") + 1 == F.col("total")))
+    pages = ends.groupBy(F.floor(F.col("place") / size).cast("bigint").alias("page")).agg(
+        F.min(F.struct(*ORDER)).alias("first"), F.max(F.struct(*ORDER)).alias("last"),
+        (F.max("place") - F.min("place") + 1).alias("page_rows"))
     return pages.select("page", *[F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("first", "last") for c in ORDER],
                         "page_rows")
 
