@@ -121,8 +121,10 @@ def corrected_top10_lists(spark: SparkSession, data_dir: str, output_dir: str |
     """
     out = output_dir or new_run_dir(spark, "corrected_top10_lists")
     reports = read_table(spark, data_dir, "theft_reports", CORRECTED)
-    # Copies of a report row are equal; inserted rows have distinct keys.
-    fixed = latest_upsert(reports, read_table(spark, data_dir, "theft_corrections")).distinct()
+    # Copies of a report row are equal; inserted rows have distinct keys.  A list's rows are brought
+    # together once, for the copies and the ranks.
+    fixed = (latest_upsert(reports, read_table(spark, data_dir, "theft_corrections"))
+             .repartition("state", "report_year").distinct())
     lists = sinks.stage(top_lists(fixed), f"{out}/_lists")
     sinks.write_lists(lists.withColumnsRenamed(LIST_HEADER), f"{out}/lists", "report_year", ["State", "Rank", "Make_Model"])
     return lists
