@@ -122,6 +122,15 @@ def fingerprints(df: DataFrame, rows: list[str], lists: dict[str, str]) -> DataF
             F.collect_list(F.when(F.col("name") == name, said)))).alias(name) for name in lists])
 
 
+def _again(pairs: DataFrame, found: DataFrame, rows: list[str]) -> DataFrame:
+    """The pairs that ``found`` has digests left for.
+
+    They are looked up by ``rows`` alone, as the lists were dealt out, so only names are shuffled.
+    """
+    failed = found.filter("left > 0").groupBy(*rows).agg(F.collect_set("name").alias("failed"))
+    return pairs.join(failed, rows).filter(F.array_contains("failed", F.col("name"))).drop("failed")
+
+
 def _distances(pairs: DataFrame, rows: list[str]) -> DataFrame:
     """``rows``, ``name`` and ``apart``, the number of digests in only one list of each pair.
 
@@ -139,10 +148,9 @@ def _distances(pairs: DataFrame, rows: list[str]) -> DataFrame:
                  .agg(F.sum(F.when(F.col("third") == 3, F.col("n")).otherwise(0)).alias("apart"),
                       F.count_if(F.col("third") < 3).alias("left")).checkpoint())
         done.append(found.filter("left = 0").drop("left"))
-        failed = found.filter("left > 0").select(*rows, "name")
-        if failed.isEmpty():
+        if found.filter("left > 0").isEmpty():
             return reduce(DataFrame.unionByName, done)
-        pairs, larger = pairs.join(failed, [*rows, "name"], "left_semi"), larger * _LARGER
+        pairs, larger = _again(pairs, found, rows), larger * _LARGER
 
 
 def likeness(df: DataFrame, rows: list[str], own: str, others: dict[str, str]) -> DataFrame:
@@ -159,13 +167,14 @@ def likeness(df: DataFrame, rows: list[str], own: str, others: dict[str, str]) -
     ).select(*rows, "own", "x.*")
     found = _distances(pairs, rows).groupBy(*rows).agg(*[
         F.max(F.when(F.col("name") == name, F.col("apart"))).alias(name) for name in others])
+    # Only the sizes of the lists meet what was found.
+    sizes = df.select(*rows, F.struct(*[(F.size(own) + F.size(other)).alias(name) for name, other in others.items()]).alias("total"))
 
-    def shared(name: str, other: str) -> Column:
-        total, apart = F.size(own) + F.size(other), F.coalesce(F.col(f"found.{name}"), F.lit(0))
+    def shared(name: str) -> Column:
+        total, apart = F.col(f"total.{name}"), F.coalesce(F.col(f"found.{name}"), F.lit(0))
         return F.when(total == 0, 1.0).otherwise((total - apart) / (total + apart)).alias(name)
 
-    return (lists.join(found.alias("found"), rows, "left")
-            .select(*rows, *[shared(name, other) for name, other in others.items()]))
+    return sizes.join(found.alias("found"), rows, "left").select(*rows, *[shared(name) for name in others])
 
 
 def _ranges(rows: DataFrame) -> Column:
