@@ -9,7 +9,7 @@ from tests.conftest import broadcasting
 from theftlens.operators import history, merge
 from theftlens.operators.candidates import split
 from theftlens.plans import history as copies
-from theftlens.plans import pages, reports
+from theftlens.plans import jobs, pages, reports
 
 KEYS = ["a", "b"]
 
@@ -97,3 +97,14 @@ def test_only_the_ends_of_pages_are_grouped(spark, size):
     want = [want[k:k + size] for k in range(0, len(want), size)]
     assert [(r.page, tuple(r)[1:4], tuple(r)[4:7], r.page_rows) for r in found.sort("page").collect()] == [
         (k, p[0], p[-1], len(p)) for k, p in enumerate(want)]
+
+
+def test_rankings_shuffle_no_pairs_of_state_and_model(spark):
+    rows = spark.createDataFrame([("m", "s", 1, "X"), ("m", "t", 2, "X"), ("n", "s", None, "X"), (None, "t", 4, None)],
+                                 "make_model string, state string, thefts int, country_of_origin string")
+    sets = jobs.ranking_sets(rows)
+    assert plan(sets).count("Exchange") == 1
+    assert {(r.ranking, r.position): tuple(r)[2:] for r in jobs.rankings_from_sets(sets).collect()} == {
+        ("top_models", 1): (None, 4, None, None), ("top_models", 2): ("m", 3, None, None), ("top_models", 3): ("n", None, None, None),
+        ("top_states", 1): ("t", 6, None, None), ("top_states", 2): ("s", 1, None, None),
+        ("country_totals", 1): ("X", 3, 3, None), ("country_models", 1): ("X", None, None, 2)}
