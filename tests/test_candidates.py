@@ -18,6 +18,23 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df) -> list[int]:
+    """Rows that each exchange of a plan wrote when it ran."""
+    found, todo = [], [df._jdf.queryExecution().executedPlan()]
+    while todo:
+        node = todo.pop()
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        elif name == "ShuffleExchangeExec":
+            found.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = node.children()
+        todo += [children.apply(k) for k in range(children.size())]
+    return found
+
+
 def test_split_loses_no_partner(spark):
     rows = spark.range(20_000).select(
         "id", F.when(F.col("id") % 7 > 0, F.col("id").cast("string")).alias("a"), (F.col("id") % 5).cast("int").alias("b"))
@@ -108,3 +125,14 @@ def test_rankings_shuffle_no_pairs_of_state_and_model(spark):
         ("top_models", 1): (None, 4, None, None), ("top_models", 2): ("m", 3, None, None), ("top_models", 3): ("n", None, None, None),
         ("top_states", 1): ("t", 6, None, None), ("top_states", 2): ("s", 1, None, None),
         ("country_totals", 1): ("X", 3, 3, None), ("country_models", 1): ("X", None, None, 2)}
+
+
+def test_near_matches_move_only_facts_beside_a_lost_correction(spark):
+    # Every fact has a name that some lost correction means; only fact 5 has the other key too.
+    facts = spark.range(1000).select(F.lit("Ab").alias("a"), F.col("id").cast("int").alias("b"))
+    fixes = spark.createDataFrame([(1, "ab ", 5), (2, "Ab", 7), (3, None, 9)], "correction_id long, a string, b int")
+    with broadcasting(spark, False):
+        found = merge.near_matches(facts, fixes, KEYS, ["a"])
+        assert [tuple(r) for r in found.collect()] == [(1, "Ab", 5, 1)]
+        sizes = shuffled_rows(found)
+    assert sizes and max(sizes) < 50

@@ -181,6 +181,10 @@ def near_matches(base: DataFrame, corrections: DataFrame, keys: Sequence[str], t
         names = base.select(F.col(k).alias("_name")).distinct().withColumn(f"_f_{k}", model_key("_name"))
         wanted = lost.select(f"_f_{k}").distinct()
         names = names.join(wanted, null_safe_match(names, wanted, [f"_f_{k}"]), "left_semi")
+        # Only rows with such a name beside the other keys of the same correction have to move.
+        spelled = lost.join(names, null_safe_match(lost, names, [f"_f_{k}"])).select(
+            F.col("_name").alias(k), *[F.col(f"_f_{o}").alias(o) for o in others])
+        folded, _ = split(folded, spelled, [k, *others])
         folded = folded.join(names, F.col(k).eqNullSafe(F.col("_name"))).drop("_name")
     folded = folded.select("*", *[F.col(k).alias(f"_f_{k}") for k in others])
     both = [f"_f_{k}" for k in keys]
