@@ -131,3 +131,23 @@ def test_answers_outlive_a_run(spark, odd, tmp_path):
     assert same_rows(again, origins)
     with pytest.raises(FileExistsError):
         replay.origin_replay_job(spark, odd, out)
+
+
+def test_new_rows_are_grouped_once(spark, tmp_path):
+    log = str(tmp_path / "read")
+
+    def note(text: str) -> str:
+        with open(log, "a") as f:
+            f.write("x")
+        return text
+
+    reports = spark.createDataFrame([(1, "s", 1, "m", 2000, 2001, "5")],
+                                    "report_id long, state string, rank int, make_model string, model_year int, report_year int, thefts string")
+    rows = spark.range(20).select(
+        F.udf(note)(F.lit("s")).alias("state"), F.lit(2).alias("rank"), F.lit("m").alias("make_model"),
+        (F.col("id") + 2000).cast("int").alias("model_year"), F.lit(2001).alias("report_year"), F.lit(7).alias("thefts"),
+        F.lit("f").alias("file_name"), F.col("id").alias("line_no"))
+    merged = intake.merge_files(reports, rows, str(tmp_path / "latest")).collect()
+    assert {(r.report_id, r.model_year, r.rank, r.thefts) for r in merged} == {
+        (None if y else 1, 2000 + y, 2, 7) for y in range(20)}
+    assert len(merged) == len(open(log).read()) == 20

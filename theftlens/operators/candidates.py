@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The other table's keys are hashed to this many bits, 8 MB in all, which every task gets.
-_BITS = 1 << 26
+# The other table's keys are hashed to this many bits, at most 32 MB, which every task gets without the empty parts.
+_BITS = 1 << 28
 _MAP_BITS = 1 << 15  # the bits of one map that ``bitmap_construct_agg`` makes
 _PART_BYTES = 64
 
@@ -35,7 +35,8 @@ def split(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[Data
     parts = _MAP_BITS // 8 // _PART_BYTES
     maps = maps.select(F.col("_map"), F.col("_bits"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_k")).select(
         (F.col("_map") * parts + F.col("_k")).alias("_part"),
-        F.substring("_bits", F.col("_k") * _PART_BYTES + 1, F.lit(_PART_BYTES)).alias("_bits"))
+        F.substring("_bits", F.col("_k") * _PART_BYTES + 1, F.lit(_PART_BYTES)).alias("_bits")).where(
+        F.col("_bits") != F.lit(bytes(_PART_BYTES)))
     place = _place(rows, alike)
     at = F.floor(place / 8) % _PART_BYTES
     byte = F.ascii(F.decode(F.substring(F.col("_bits"), at.cast("int") + 1, F.lit(1)), "ISO-8859-1"))

@@ -26,14 +26,17 @@ from theftlens.sources import sinks
 from theftlens.sources.tables import REPORT_KEY, read_table
 
 
-def merge_files(reports: DataFrame, rows: DataFrame) -> DataFrame:
+def merge_files(reports: DataFrame, rows: DataFrame, stage_dir: str | None = None) -> DataFrame:
     """``reports`` with new report rows merged in by key.
 
     Of several new rows with one key, the last non-NULL rank and count by file name and line hold.
     They replace the stored ones of every row with the key; a key that is new adds one row.
+    With ``stage_dir`` the new values of each key are stored there first, so they are found once.
     """
     latest = m.latest_per_key(rows.withColumn("thefts", F.col("thefts").cast("string")), REPORT_KEY, VALUES,
                               order=("file_name", "line_no"))
+    if stage_dir:
+        latest = sinks.stage(latest, stage_dir)
     return corrected(reports.withColumn("thefts", F.col("thefts").cast("string")), latest, m.UPSERT)
 
 
@@ -47,7 +50,7 @@ def report_files_merge_job(spark: SparkSession, data_dir: str, output_dir: str |
     out = output_dir or new_run_dir(spark, "report_files_merge_job")
     rows = ingest(read_table(spark, data_dir, "report_csv_lines"), out)
     reports = read_table(spark, data_dir, "theft_reports", CORRECTED)
-    merged = sinks.stage(merge_files(reports, rows), f"{out}/_merged")
+    merged = sinks.stage(merge_files(reports, rows, f"{out}/_latest"), f"{out}/_merged")
     sinks.write_csv(merged, f"{out}/merged")
     jobs.rank_table(merged, read_table(spark, data_dir, "car_brands"), out)
     return merged
