@@ -129,7 +129,7 @@ def test_rankings_shuffle_no_pairs_of_state_and_model(spark):
 
 def test_near_matches_move_only_facts_beside_a_lost_correction(spark):
     # Every fact has a name that some lost correction means; only fact 5 has the other key too.
-    facts = spark.range(1000).select(F.lit("Ab").alias("a"), F.col("id").cast("int").alias("b"))
+    facts = spark.range(1000).select(F.when(F.col("id") >= 0, "Ab").otherwise("x").alias("a"), F.col("id").cast("int").alias("b"))
     fixes = spark.createDataFrame([(1, "ab ", 5), (2, "Ab", 7), (3, None, 9)], "correction_id long, a string, b int")
     with broadcasting(spark, False):
         found = merge.near_matches(facts, fixes, KEYS, ["a"])
